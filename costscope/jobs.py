@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costscope.plans import reports
+from costscope.plans import adoption, approximate, audits, chargeback, forecasting, late_data, reports, tables
 from costscope.scope import Scope
-from costscope.session import ensure_utc, table_path
+from costscope.session import ensure_utc, fresh_dir, table_path
+from costscope.streaming import jobs as streams
 from costscope.sources.readers import (
     flatten_prices,
     flatten_usage,
@@ -138,3 +139,423 @@ def sku_daily_billing(spark, data_dir, as_of=None, days=30, product="ASSISTANT",
     """Daily SKU totals with billed users and effective unit price."""
     usage, prices, _ = _setup(spark, data_dir)
     return reports.sku_daily_billing(usage, prices, resolve_scope(usage, as_of, days, product, workspace_id))
+
+
+# ---------------------------------------------------------------- whole-history views
+
+
+def monthly_account_cost(spark, data_dir, product="ASSISTANT"):
+    """Monthly list cost per account and currency over the whole history."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.monthly_account_cost(usage, prices, product)
+
+
+def workspace_month_leaderboard(spark, data_dir, n=10, product="ASSISTANT"):
+    """Top workspaces by cost in each month with their share of the month."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.workspace_month_leaderboard(usage, prices, n, product)
+
+
+def user_cost_leaderboard(spark, data_dir, as_of=None, days=30, product="ASSISTANT", workspace_id=None, n=5):
+    """Top users by cost inside each workspace over the rolling window."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.user_cost_leaderboard(usage, prices, resolve_scope(usage, as_of, days, product, workspace_id), n)
+
+
+def agent_cost_summary(spark, data_dir, product="ASSISTANT"):
+    """Lifetime cost and reach of every agent or space."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.agent_cost_summary(usage, prices, product)
+
+
+def surface_channel_mix(spark, data_dir, product="ASSISTANT"):
+    """Monthly cost share of each surface and channel."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.surface_channel_mix(usage, prices, product)
+
+
+def currency_split_daily(spark, data_dir, product="ASSISTANT"):
+    """Daily list cost kept apart by currency."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.currency_split_daily(usage, prices, product)
+
+
+def cost_rollup_subtotals(spark, data_dir, as_of=None, days=30, product="ASSISTANT", workspace_id=None):
+    """Account, workspace and SKU cost with subtotals and a grand total over the window."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.cost_rollup_subtotals(usage, prices, resolve_scope(usage, as_of, days, product, workspace_id))
+
+
+def weekly_workspace_cost_change(spark, data_dir, product="ASSISTANT"):
+    """Weekly cost per workspace against the previous calendar week."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.weekly_workspace_cost_change(usage, prices, product)
+
+
+def month_to_date_cost(spark, data_dir, product="ASSISTANT"):
+    """Daily and month-to-date cost per account."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.month_to_date_cost(usage, prices, product)
+
+
+def budget_threshold_crossing(spark, data_dir, budget=1000.0, product="ASSISTANT"):
+    """First day each account's month-to-date cost reached the budget."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.budget_threshold_crossing(usage, prices, budget, product)
+
+
+def hourly_cost_profile(spark, data_dir, product="ASSISTANT"):
+    """Cost by weekday and hour of day per workspace."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.hourly_cost_profile(usage, prices, product)
+
+
+# ---------------------------------------------------------------- users and activity
+
+
+def user_first_last_usage(spark, data_dir, product="ASSISTANT"):
+    """Adoption profile of each billed user."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return adoption.user_first_last_usage(usage, prices, product)
+
+
+def new_vs_returning_users(spark, data_dir, product="ASSISTANT"):
+    """Daily first-time and returning billed users."""
+    usage, _, _ = _setup(spark, data_dir)
+    return adoption.new_vs_returning_users(usage, product)
+
+
+def monthly_user_cohorts(spark, data_dir, product="ASSISTANT"):
+    """Monthly retention by first-usage cohort."""
+    usage, _, _ = _setup(spark, data_dir)
+    return adoption.monthly_user_cohorts(usage, product)
+
+
+def agent_weekly_adoption(spark, data_dir, product="ASSISTANT"):
+    """Weekly agents in use and first-time agents per workspace."""
+    usage, _, _ = _setup(spark, data_dir)
+    return adoption.agent_weekly_adoption(usage, product)
+
+
+def client_family_mix(spark, data_dir):
+    """Daily interactions and users per client family."""
+    _, _, activity = _setup(spark, data_dir, with_activity=True)
+    return adoption.client_family_mix(activity)
+
+
+def daily_user_cost_per_event(spark, data_dir, product="ASSISTANT"):
+    """Daily cost beside interactions per workspace and user."""
+    usage, prices, activity = _setup(spark, data_dir, with_activity=True)
+    return adoption.daily_user_cost_per_event(usage, prices, activity, product)
+
+
+def active_users_without_cost(spark, data_dir, as_of=None, days=30, product="ASSISTANT", workspace_id=None):
+    """Active users with no billed usage in the workspace during the window."""
+    usage, _, activity = _setup(spark, data_dir, with_activity=True)
+    return adoption.active_users_without_cost(usage, activity, resolve_scope(usage, as_of, days, product, workspace_id))
+
+
+def billed_users_without_activity(spark, data_dir, as_of=None, days=30, product="ASSISTANT", workspace_id=None):
+    """Billed users with no logged interaction in the workspace during the window."""
+    usage, prices, activity = _setup(spark, data_dir, with_activity=True)
+    scope = resolve_scope(usage, as_of, days, product, workspace_id)
+    return adoption.billed_users_without_activity(usage, prices, activity, scope)
+
+
+def cost_activity_normalized_users(
+    spark, data_dir, as_of=None, days=30, product="ASSISTANT", workspace_id=None, code_surface="CODE"
+):
+    """Hourly cost beside activity, users matched regardless of case and outer white space."""
+    usage, prices, activity = _setup(spark, data_dir, with_activity=True)
+    scope = resolve_scope(usage, as_of, days, product, workspace_id)
+    return adoption.cost_activity_normalized_users(usage, prices, activity, scope, code_surface)
+
+
+def unattributed_cost_allocation(spark, data_dir, as_of=None, days=30, product="ASSISTANT", workspace_id=None):
+    """Cost without a user spread over the users active in the same hour and workspace."""
+    usage, prices, activity = _setup(spark, data_dir, with_activity=True)
+    scope = resolve_scope(usage, as_of, days, product, workspace_id)
+    return adoption.unattributed_cost_allocation(usage, prices, activity, scope)
+
+
+def user_usage_clusters(spark, data_dir, k=4, seed=7, product="ASSISTANT"):
+    """Usage personas of billed users (k-means on their cost mix)."""
+    usage, prices, activity = _setup(spark, data_dir, with_activity=True)
+    return forecasting.user_usage_clusters(usage, prices, activity, k, seed, product)
+
+
+# ---------------------------------------------------------------- audits
+
+
+def duplicate_delivery_audit(spark, data_dir):
+    """Billing records delivered more than once and whether the copies agree."""
+    ensure_utc(spark)
+    return audits.duplicate_delivery_audit(read_usage(spark, table_path(data_dir, "billing_usage")))
+
+
+def price_interval_audit(spark, data_dir):
+    """Overlapping price intervals of one key."""
+    _, prices, _ = _setup(spark, data_dir)
+    return audits.price_interval_audit(prices)
+
+
+def unpriced_usage_audit(spark, data_dir, product="ASSISTANT"):
+    """Usage no list price covers, per price key."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return audits.unpriced_usage_audit(usage, prices, product)
+
+
+def record_type_netting(spark, data_dir, product="ASSISTANT"):
+    """Originals, retractions and restatements beside the net quantity."""
+    usage, _, _ = _setup(spark, data_dir)
+    return audits.record_type_netting(usage, product)
+
+
+def price_gap_audit(spark, data_dir):
+    """Uncovered periods inside each key's price history."""
+    _, prices, _ = _setup(spark, data_dir)
+    return audits.price_gap_audit(prices)
+
+
+def latest_price_change(prices: DataFrame) -> dt.datetime:
+    """The start of the most recent price row (one small aggregate)."""
+    return prices.agg(F.max("price_start_time")).first()[0]
+
+
+def price_point_in_time(spark, data_dir, at=None):
+    """Price rows in force at an instant (default: the latest price change)."""
+    _, prices, _ = _setup(spark, data_dir)
+    return audits.price_point_in_time(prices, at if at is not None else latest_price_change(prices))
+
+
+def price_interval_coalesce(spark, data_dir):
+    """The price history with touching or overlapping equal prices merged."""
+    _, prices, _ = _setup(spark, data_dir)
+    return audits.price_interval_coalesce(prices)
+
+
+def price_change_impact(spark, data_dir, product="ASSISTANT"):
+    """Usage around each price change and the cost effect of the new price."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return audits.price_change_impact(usage, prices, product)
+
+
+# ---------------------------------------------------------------- late data
+
+
+def _cutoff(usage: DataFrame, cutoff) -> dt.date:
+    cutoff = _as_date(cutoff)
+    return cutoff if cutoff is not None else latest_usage_date(usage)
+
+
+def cost_as_of_ingestion(spark, data_dir, cutoff=None, product="ASSISTANT"):
+    """Daily workspace cost as known on an ingestion date (default: the latest usage date)."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return late_data.cost_as_of_ingestion(usage, prices, _cutoff(usage, cutoff), product)
+
+
+def late_arrival_restatement(spark, data_dir, cutoff=None, product="ASSISTANT"):
+    """Cost and records per usage date that arrived after a cutoff (default: the latest usage date)."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return late_data.late_arrival_restatement(usage, prices, _cutoff(usage, cutoff), product)
+
+
+def ingestion_lag_profile(spark, data_dir):
+    """Distribution of ingestion delay per usage date."""
+    usage, _, _ = _setup(spark, data_dir)
+    return late_data.ingestion_lag_profile(usage)
+
+
+# ---------------------------------------------------------------- trends and estimates
+
+
+def cost_anomaly_scores(spark, data_dir, history_days=28, threshold=3.5, product="ASSISTANT"):
+    """Robust anomaly scores of daily workspace cost."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return forecasting.cost_anomaly_scores(usage, prices, history_days, threshold, product)
+
+
+def cost_forecast_linear(spark, data_dir, as_of=None, fit_days=28, horizon=7, product="ASSISTANT"):
+    """Seven-day linear cost forecast per workspace."""
+    usage, prices, _ = _setup(spark, data_dir)
+    as_of = _as_date(as_of) or latest_usage_date(usage)
+    return forecasting.cost_forecast_linear(usage, prices, as_of, fit_days, horizon, product)
+
+
+def approx_daily_distinct_users(spark, data_dir, product="ASSISTANT"):
+    """Approximate daily distinct billed users per workspace."""
+    usage, _, _ = _setup(spark, data_dir)
+    return approximate.approx_daily_distinct_users(usage, product)
+
+
+def approx_cost_quantiles(spark, data_dir, product="ASSISTANT"):
+    """Approximate per-record cost quantiles per workspace."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return approximate.approx_cost_quantiles(usage, prices, product)
+
+
+def approx_top_users(spark, data_dir, as_of=None, days=30, product="ASSISTANT", workspace_id=None, threshold=0.01):
+    """Heavy-hitter users by cost over the window."""
+    usage, prices, _ = _setup(spark, data_dir)
+    scope = resolve_scope(usage, as_of, days, product, workspace_id)
+    return approximate.approx_top_users(usage, prices, scope, threshold)
+
+
+def sampled_monthly_cost(spark, data_dir, fraction=0.01, seed=42, product="ASSISTANT"):
+    """Monthly account cost estimated from a seeded sample of billing rows."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return approximate.sampled_monthly_cost(usage, prices, fraction, seed, product)
+
+
+# ---------------------------------------------------------------- tables
+
+
+def usage_flat_load(spark, data_dir, target=None):
+    """Load billing records into a flat table partitioned by usage date."""
+    ensure_utc(spark)
+    raw = spark.read.parquet(table_path(data_dir, "billing_usage"))
+    return tables.usage_flat_load(raw, target or fresh_dir(spark, "usage_flat"))
+
+
+def price_flat_load(spark, data_dir, target=None):
+    """Load the price history into a flat price table."""
+    ensure_utc(spark)
+    raw = spark.read.parquet(table_path(data_dir, "list_prices"))
+    return tables.price_flat_load(raw, target or fresh_dir(spark, "price_flat"))
+
+
+def activity_load(spark, data_dir, target=None):
+    """Load the event log into a table partitioned by event date."""
+    ensure_utc(spark)
+    raw = spark.read.parquet(table_path(data_dir, "assistant_events"))
+    return tables.activity_load(raw, target or fresh_dir(spark, "activity"))
+
+
+def priced_usage_table(spark, data_dir, target=None, product="ASSISTANT"):
+    """Write the shared priced-usage table."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return tables.priced_usage_table(usage, prices, target or fresh_dir(spark, "priced_usage"), product)
+
+
+def priced_usage_incremental(spark, data_dir, target=None, product="ASSISTANT", max_dates=None):
+    """Bring the priced-usage table up to date by ingestion date."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return tables.priced_usage_incremental(usage, prices, target or fresh_dir(spark, "priced_incremental"), product, max_dates)
+
+
+def usage_record_upsert(spark, data_dir, target=None):
+    """Merge billing records into a table holding each record id once."""
+    ensure_utc(spark)
+    raw = read_usage(spark, table_path(data_dir, "billing_usage"))
+    return tables.usage_record_upsert(raw, target or fresh_dir(spark, "usage_upsert"))
+
+
+def usage_validation_quarantine(spark, data_dir, target=None):
+    """Validate billing rows; write clean and quarantined rows; report the failed checks."""
+    ensure_utc(spark)
+    raw = read_usage(spark, table_path(data_dir, "billing_usage"))
+    base = target or fresh_dir(spark, "usage_validation")
+    return tables.usage_validation_quarantine(raw, f"{base}/clean", f"{base}/quarantine")
+
+
+def daily_cost_late_refresh(spark, data_dir, target=None, product="ASSISTANT", max_dates=None):
+    """Maintain daily cost, rewriting only the usage dates touched by new ingestion dates."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return tables.daily_cost_late_refresh(usage, prices, target or fresh_dir(spark, "daily_cost"), product, max_dates)
+
+
+def dashboard_refresh(
+    spark,
+    data_dir,
+    target=None,
+    as_of=None,
+    days=30,
+    product="ASSISTANT",
+    workspace_id=None,
+    n=15,
+    baseline_days=7,
+    code_surface="CODE",
+):
+    """Refresh the eight reports of one scope into their own tables."""
+    usage, prices, activity = _setup(spark, data_dir, with_activity=True)
+    scope = resolve_scope(usage, as_of, days, product, workspace_id)
+    return tables.dashboard_refresh(
+        usage, prices, activity, scope, target or fresh_dir(spark, "dashboard"), n, baseline_days, code_surface
+    )
+
+
+def report_invariant_check(
+    spark, data_dir, as_of=None, days=30, product="ASSISTANT", workspace_id=None, baseline_days=7, code_surface="CODE"
+):
+    """Cross-report totals that must agree; evaluating it fails when one does not."""
+    usage, prices, activity = _setup(spark, data_dir, with_activity=True)
+    scope = resolve_scope(usage, as_of, days, product, workspace_id)
+    return tables.report_invariant_check(usage, prices, activity, scope, baseline_days, code_surface)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def usage_stream_daily_cost(spark, data_dir, work_dir=None, product="ASSISTANT", max_files_per_trigger=None):
+    """Running daily cost per workspace from the billing stream."""
+    ensure_utc(spark)
+    return streams.usage_stream_daily_cost(
+        spark, table_path(data_dir, "billing_usage"), price_table(spark, data_dir),
+        work_dir or fresh_dir(spark, "stream_daily_cost"), product, max_files_per_trigger,
+    )
+
+
+def activity_stream_hourly_counts(spark, data_dir, work_dir=None, max_files_per_trigger=None):
+    """Hourly interactions and users per workspace from the event stream."""
+    ensure_utc(spark)
+    return streams.activity_stream_hourly_counts(
+        spark, table_path(data_dir, "assistant_events"), work_dir or fresh_dir(spark, "stream_hourly_events"),
+        max_files_per_trigger,
+    )
+
+
+def hourly_cost_by_workspace_stream_window(spark, data_dir, work_dir=None, product="ASSISTANT", max_files_per_trigger=None):
+    """Sliding hourly cost windows per workspace from the billing stream."""
+    ensure_utc(spark)
+    return streams.hourly_cost_by_workspace_stream_window(
+        spark, table_path(data_dir, "billing_usage"), price_table(spark, data_dir),
+        work_dir or fresh_dir(spark, "stream_windows"), product, max_files_per_trigger=max_files_per_trigger,
+    )
+
+
+def priced_usage_stream_sink(spark, data_dir, work_dir=None, product="ASSISTANT", max_files_per_trigger=None):
+    """Priced billing records appended exactly once to a sink."""
+    ensure_utc(spark)
+    return streams.priced_usage_stream_sink(
+        spark, table_path(data_dir, "billing_usage"), price_table(spark, data_dir),
+        work_dir or fresh_dir(spark, "stream_priced"), product, max_files_per_trigger,
+    )
+
+
+def activity_stream_dedup(spark, data_dir, work_dir=None, max_files_per_trigger=None):
+    """Each event id emitted once from the event stream."""
+    ensure_utc(spark)
+    return streams.activity_stream_dedup(
+        spark, table_path(data_dir, "assistant_events"), work_dir or fresh_dir(spark, "stream_event_dedup"),
+        max_files_per_trigger,
+    )
+
+
+def usage_stream_dedup(spark, data_dir, work_dir=None, max_files_per_trigger=None):
+    """Each billing record id emitted once from the record stream."""
+    ensure_utc(spark)
+    return streams.usage_stream_dedup(
+        spark, table_path(data_dir, "billing_usage"), work_dir or fresh_dir(spark, "stream_usage_dedup"),
+        max_files_per_trigger,
+    )
+
+
+def hourly_cost_watermarked_stream(
+    spark, data_dir, work_dir=None, product="ASSISTANT", delay="6 hours", max_files_per_trigger=None
+):
+    """Final hourly cost per workspace, emitted when the watermark closes each hour."""
+    ensure_utc(spark)
+    return streams.hourly_cost_watermarked_stream(
+        spark, table_path(data_dir, "billing_usage"), price_table(spark, data_dir),
+        work_dir or fresh_dir(spark, "stream_watermarked"), product, delay, max_files_per_trigger,
+    )

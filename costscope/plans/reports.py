@@ -112,11 +112,8 @@ HOURLY_DETAIL_KEYS = [
 ]
 
 
-def hourly_detail(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
-    """Hourly totals over eighteen attribution, SKU and price-status keys, unpriced usage kept.
-
-    Labels replace NULLs before grouping, so a stored 'Unknown' merges with NULL.
-    """
+def hourly_totals(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+    """``hourly_detail`` before rounding."""
     p = priced_in_scope(usage, prices, scope, "left", strategy=strategy)
     labelled = p.select(
         "usage_date",
@@ -140,11 +137,19 @@ def hourly_detail(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: s
         "usage_quantity",
         "list_cost",
     )
-    grouped = labelled.groupBy(*HOURLY_DETAIL_KEYS).agg(
+    return labelled.groupBy(*HOURLY_DETAIL_KEYS).agg(
         F.count(F.lit(1)).alias("billing_records"),
         F.sum("usage_quantity").alias("usage_quantity"),
         F.sum("list_cost").alias("list_cost"),
     )
+
+
+def hourly_detail(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+    """Hourly totals over eighteen attribution, SKU and price-status keys, unpriced usage kept.
+
+    Labels replace NULLs before grouping, so a stored 'Unknown' merges with NULL.
+    """
+    grouped = hourly_totals(usage, prices, scope, strategy)
     return grouped.select(
         *HOURLY_DETAIL_KEYS,
         "billing_records",
@@ -312,10 +317,10 @@ def cost_spike_flags(
     )
 
 
-def metadata_coverage(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
-    """Per day, workspace, surface and channel: user, agent and price coverage, and unattributed cost."""
+def coverage_counts(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+    """``metadata_coverage``'s counts and unrounded costs."""
     p = priced_in_scope(usage, prices, scope, "left", strategy=strategy)
-    g = p.groupBy(
+    return p.groupBy(
         "usage_date",
         "workspace_id",
         label("surface", UNKNOWN).alias("surface"),
@@ -331,6 +336,11 @@ def metadata_coverage(usage: DataFrame, prices: DataFrame, scope: Scope, strateg
         F.sum("list_cost").alias("list_cost"),
         sum_where("list_cost", F.col("run_as").isNull()).alias("unattributed_list_cost"),
     )
+
+
+def metadata_coverage(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+    """Per day, workspace, surface and channel: user, agent and price coverage, and unattributed cost."""
+    g = coverage_counts(usage, prices, scope, strategy)
     return g.select(
         "usage_date",
         "workspace_id",
@@ -442,13 +452,10 @@ SKU_DAILY_KEYS = [
 ]
 
 
-def sku_daily_billing(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
-    """Daily SKU totals with billed users and effective unit price, unpriced usage kept.
-
-    ``product`` is the record's surface (the assistant product it was used through).
-    """
+def sku_daily_totals(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+    """``sku_daily_billing`` before rounding and the unit-price ratio."""
     p = priced_in_scope(usage, prices, scope, "left", strategy=strategy)
-    g = p.groupBy(
+    return p.groupBy(
         "usage_date",
         "account_id",
         "workspace_id",
@@ -467,6 +474,14 @@ def sku_daily_billing(usage: DataFrame, prices: DataFrame, scope: Scope, strateg
         F.sum("usage_quantity").alias("usage_quantity"),
         F.sum("list_cost").alias("list_cost"),
     )
+
+
+def sku_daily_billing(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+    """Daily SKU totals with billed users and effective unit price, unpriced usage kept.
+
+    ``product`` is the record's surface (the assistant product it was used through).
+    """
+    g = sku_daily_totals(usage, prices, scope, strategy)
     return g.select(
         *SKU_DAILY_KEYS,
         "billing_records",
