@@ -9,10 +9,12 @@ unset means the latest ``usage_date`` in the billing table, as in ``costscope.jo
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 from importlib import resources
 from string import Template
 
 LATEST_USAGE_DATE = "(SELECT max(usage_date) FROM billing_usage)"
+LATEST_PRICE_CHANGE = "(SELECT max(price_start_time) FROM list_prices)"
 
 DEFAULTS = {
     "days": 30,
@@ -47,11 +49,32 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
+def job_defaults(name: str) -> dict:
+    """Default parameters of the job of the same name in ``costscope.jobs``."""
+    from costscope import jobs
+
+    fn = getattr(jobs, name, None)
+    if fn is None:
+        return {}
+    return {
+        k: p.default
+        for k, p in inspect.signature(fn).parameters.items()
+        if p.default is not inspect.Parameter.empty
+    }
+
+
 def reference_sql(name: str, **params) -> str:
-    """The reference SQL of query ``name`` with its parameters filled in."""
+    """The reference SQL of query ``name``, with the job's defaults unless overridden.
+
+    ``as_of`` and ``cutoff`` left unset mean the latest usage date, and ``at`` left
+    unset means the latest price change, as in the jobs.
+    """
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
-    values = {**DEFAULTS, **params}
+    values = {**DEFAULTS, **job_defaults(name), **params}
     filled = {k: sql_literal(v) for k, v in values.items()}
-    as_of = values.get("as_of")
-    filled["as_of"] = LATEST_USAGE_DATE if as_of is None else sql_literal(as_of)
+    for key in ("as_of", "cutoff"):
+        if values.get(key) is None:
+            filled[key] = LATEST_USAGE_DATE
+    if values.get("at") is None:
+        filled["at"] = LATEST_PRICE_CHANGE
     return Template(text).substitute(filled)
