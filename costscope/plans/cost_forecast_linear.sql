@@ -10,12 +10,12 @@ WITH daily AS (
   WHERE u.billing_origin_product = $product AND u.usage_date BETWEEN $as_of - 27 AND $as_of
   GROUP BY 1, 2
 ),
-cal AS (SELECT CAST($as_of - 27 + i AS DATE) AS d, i AS t FROM range(28) r(i)),
+cal AS (SELECT CAST($as_of - 27 + CAST(i AS INTEGER) AS DATE) AS d, i AS t FROM range(28) r(i)),
 dense AS (
   SELECT w.ws, c.t, COALESCE(y.y, 0) AS y
   FROM (SELECT DISTINCT ws FROM daily) w CROSS JOIN cal c
   LEFT JOIN daily y ON y.ws = w.ws AND y.d = c.d
 ),
 fit AS (SELECT ws, regr_slope(y, t) AS b, regr_intercept(y, t) AS a FROM dense GROUP BY ws)
-SELECT ws AS workspace_id, CAST($as_of + h AS DATE) AS forecast_date, b AS slope, a + b * (27 + h) AS forecast_cost
+SELECT ws AS workspace_id, CAST($as_of + CAST(h AS INTEGER) AS DATE) AS forecast_date, b AS slope, a + b * (27 + h) AS forecast_cost
 FROM fit CROSS JOIN range(1, 8) r(h)
