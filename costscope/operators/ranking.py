@@ -44,8 +44,11 @@ def with_group_share(
     The totals are a separate aggregate joined back on the group keys, so no window
     has to hold a whole group.
     """
-    totals = df.groupBy(*partition).agg(F.sum(value).alias("_group_total"))
-    joined = df.join(totals, on=partition, how="left") if partition else df.crossJoin(totals)
+    if partition:
+        totals = df.groupBy(*partition).agg(F.sum(value).alias("_group_total"))
+        joined = df.join(totals, on=partition, how="left")
+    else:
+        joined = df.withColumn("_group_total", df.agg(F.sum(value)).scalar())
     joined = joined.withColumn(out, ratio(F.col(value), F.col("_group_total")))
     if total_out:
         return joined.withColumnRenamed("_group_total", total_out)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costscope.functions.columns import money12
-from costscope.operators.pricing import price_usage
+from costscope.operators.pricing import fits_broadcast, price_usage
 from costscope.scope import for_product
 from costscope.sources.schemas import PRICE_KEYS, RECORD_TYPES, USAGE_REQUIRED
 
@@ -225,8 +225,10 @@ def price_change_impact(usage: DataFrame, prices: DataFrame, product: str = "ASS
     at = F.col("_c_changed_at")
     jcond = [u[k] == c[f"_c_{k}"] for k in PRICE_KEYS]
     jcond += [u["usage_start_time"] >= at - week, u["usage_start_time"] < at + week]
-    # Usage is the streamed side; the changes (derived from the price table) are broadcast.
-    joined = u.join(F.broadcast(c), jcond, "inner")
+    # Usage is the streamed side; the changes (at most one per price row) are
+    # broadcast when the price table passes the broadcast size check.
+    c = F.broadcast(c) if fits_broadcast(prices) else c
+    joined = u.join(c, jcond, "inner")
     before = F.col("usage_start_time") < at
     after = F.col("usage_start_time") >= at
     delta = F.col("_c_new_price") - F.col("_c_old_price")

@@ -45,7 +45,7 @@ def cost_anomaly_scores(
     as 0); ``score = 0.6745 * (cost - med) / mad``, NULL when ``mad`` is 0.
     """
     daily = daily_workspace_cost(usage, prices, product)
-    first_day = usage.agg(F.min("usage_date").alias("_first_day"))
+    first_day = usage.agg(F.min("usage_date").alias("_first_day")).scalar()
     w = Window.partitionBy("workspace_id").orderBy(F.unix_date("usage_date")).rangeBetween(-history_days, -1)
     hist = F.collect_list("daily_cost").over(w)
     zeros = F.array_repeat(F.lit(0.0), F.lit(history_days) - F.size(hist))
@@ -53,9 +53,7 @@ def cost_anomaly_scores(
     with_hist = with_hist.withColumn("baseline_median", _median_of_sorted(F.col("_hist"), history_days))
     devs = F.array_sort(F.transform("_hist", lambda x: F.abs(x - F.col("baseline_median"))))
     with_hist = with_hist.withColumn("baseline_mad", _median_of_sorted(devs, history_days))
-    eligible = with_hist.crossJoin(F.broadcast(first_day)).where(
-        F.datediff("usage_date", "_first_day") >= F.lit(history_days)
-    )
+    eligible = with_hist.where(F.datediff("usage_date", first_day) >= F.lit(history_days))
     score = F.try_divide(F.lit(0.6745) * (F.col("daily_cost") - F.col("baseline_median")), F.col("baseline_mad"))
     scored = eligible.withColumn(
         "score", F.when(F.col("baseline_mad") == 0, F.lit(None).cast("double")).otherwise(score)

@@ -363,8 +363,9 @@ def report_invariants(
 ) -> DataFrame:
     """Totals that must agree across the reports of one scope, from unrounded sums.
 
-    Every total is a one-row aggregate; they are cross-joined (one row each) into
-    a single plan, then turned into one row per check.
+    Every total is a one-row aggregate. The first is the outer query and the others
+    enter it as scalar subqueries (one struct each), then the row is turned into one
+    row per check.
     """
     priced = reports.priced_in_scope(usage, prices, scope, "left")
     hourly = reports.hourly_totals(usage, prices, scope)
@@ -389,9 +390,10 @@ def report_invariants(
         one(events, r6_events="assistant_events"),
         one(context, r7_events="assistant_events"),
     ]
-    totals = parts[0]
-    for p in parts[1:]:
-        totals = totals.crossJoin(p)
+    others = [p.select(F.struct(*p.columns).alias(f"_part{i}")).scalar().alias(f"_part{i}") for i, p in enumerate(parts[1:])]
+    totals = parts[0].select("*", *others).select(
+        *parts[0].columns, *[f"_part{i}.*" for i in range(len(parts) - 1)]
+    )
     checks = [
         ("records_r1_r2", "r1_records", "r2_records"),
         ("records_r1_r5", "r1_records", "r5_records"),
