@@ -251,9 +251,11 @@ def hourly_cost_watermarked_stream(
 ) -> DataFrame:
     """Final hourly priced cost per workspace, emitted once the event-time watermark closes the hour.
 
-    Records whose start is older than the watermark (the latest start seen minus
-    ``delay``) are dropped as too late; an hour's row is written once, when closed.
-    Hours still open when the stream stops are emitted by a later run.
+    Each micro-batch closes the hours that end at or before the watermark (the
+    latest start seen in earlier batches minus ``delay``) and appends their rows. A
+    record whose hour was already closed by an earlier batch is dropped as too late,
+    so every hour is written exactly once. Hours still open when the stream stops
+    are emitted by a later run.
     """
     stream = for_product(flatten_usage(stream_table(spark, usage_path, USAGE_SCHEMA, max_files_per_trigger)), product)
     stream = stream.withWatermark("usage_start_time", delay)
