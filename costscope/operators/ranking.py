@@ -28,8 +28,15 @@ def stack_dimensions(
     ``dims`` maps each dimension type to the string expression of its value. Rows
     whose value is NULL are dropped only for the types in ``drop_null``.
     """
-    wide = df.select(*[c.cast("string").alias(name) for name, c in dims.items()], *measures)
-    long = wide.unpivot(measures, list(dims), type_col, value_col)
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias(type_col), c.cast("string").alias(value_col)) for name, c in dims.items()]
+    )
+    # explode keeps the measures as pass-through columns, so a second use of the
+    # same stacked rows (a total joined back) plans identically and Spark can reuse
+    # its shuffle instead of scanning the input again.
+    long = df.select(F.explode(pairs).alias("_d"), *measures).select(
+        F.col(f"_d.{type_col}").alias(type_col), F.col(f"_d.{value_col}").alias(value_col), *measures
+    )
     if drop_null:
         keep = F.col(value_col).isNotNull() | ~F.col(type_col).isin(*drop_null)
         long = long.where(keep)
@@ -37,18 +44,37 @@ def stack_dimensions(
 
 
 def with_group_share(
-    df: DataFrame, partition: list[str], value: str, out: str = "share", total_out: str | None = None
+    df: DataFrame,
+    partition: list[str],
+    value: str,
+    out: str = "share",
+    total_out: str | None = None,
+    method: str = "join",
 ) -> DataFrame:
     """Attach ``value / total of its group`` as a double, NULL when the total is 0 or NULL.
 
-    The totals are a separate aggregate joined back on the group keys, so no window
-    has to hold a whole group.
+    ``method='join'``: the totals are a separate aggregate joined back on the group
+    keys, so no window has to hold a whole group. The join is null-safe: a NULL key
+    is its own group, and no ``IS NOT NULL`` filter is inferred into one branch only,
+    so both uses of ``df`` plan identically and Spark reuses its shuffle instead of
+    reading the input twice (as long as both branches need the same columns of
+    ``df``).
+
+    ``method='window'``: a sum over a window of the group, for already aggregated
+    rows whose groups are bounded; ``df`` is read once even when the totals would
+    need fewer of its columns than the rest of the plan.
     """
-    if partition:
-        totals = df.groupBy(*partition).agg(F.sum(value).alias("_group_total"))
-        joined = df.join(totals, on=partition, how="left")
-    else:
+    if method not in ("join", "window"):
+        raise ValueError(f"unknown method {method!r}")
+    if method == "window" and partition:
+        joined = df.withColumn("_group_total", F.sum(value).over(Window.partitionBy(*partition)))
+    elif not partition:
         joined = df.withColumn("_group_total", df.agg(F.sum(value)).scalar())
+    else:
+        totals = df.groupBy(*partition).agg(F.sum(value).alias("_group_total"))
+        t = totals.select(*[F.col(k).alias(f"_t_{k}") for k in partition], "_group_total")
+        cond = [df[k].eqNullSafe(t[f"_t_{k}"]) for k in partition]
+        joined = df.join(t, cond, "left").drop(*[f"_t_{k}" for k in partition])
     joined = joined.withColumn(out, ratio(F.col(value), F.col("_group_total")))
     if total_out:
         return joined.withColumnRenamed("_group_total", total_out)

@@ -62,7 +62,8 @@ def user_cost_leaderboard(usage: DataFrame, prices: DataFrame, scope: Scope, n:
         F.count(F.lit(1)).alias("billing_records"),
         _cost0().alias("list_cost"),
     )
-    shared = with_group_share(per, ["workspace_id"], "list_cost")
+    # One row per user of a workspace: the window holds a workspace's users, not its records.
+    shared = with_group_share(per, ["workspace_id"], "list_cost", method="window")
     ranked = top_n_per_group(shared, ["workspace_id"], "list_cost", "user_name", n, "cost_rank")
     return ranked.select(
         "workspace_id", F.col("cost_rank").cast("int"), "user_name", "billing_records", "list_cost", "share"
@@ -91,7 +92,8 @@ def surface_channel_mix(usage: DataFrame, prices: DataFrame, product: str = "ASS
         label("surface", UNKNOWN).alias("surface"),
         label("channel", UNKNOWN).alias("channel"),
     ).agg(F.count(F.lit(1)).alias("billing_records"), _cost0().alias("list_cost"))
-    return with_group_share(per, ["usage_month"], "list_cost")
+    # At most (surfaces x channels) rows per month: a small, bounded window.
+    return with_group_share(per, ["usage_month"], "list_cost", method="window")
 
 
 def currency_split_daily(usage: DataFrame, prices: DataFrame, product: str = "ASSISTANT") -> DataFrame:
