@@ -156,6 +156,12 @@ def workspace_month_leaderboard(spark, data_dir, n=10, product="ASSISTANT"):
     return chargeback.workspace_month_leaderboard(usage, prices, n, product)
 
 
+def workspace_cost_concentration(spark, data_dir, product="ASSISTANT"):
+    """Monthly cost shares of the top 1, 10 and 100 workspaces and a Herfindahl index."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.workspace_cost_concentration(usage, prices, product)
+
+
 def user_cost_leaderboard(spark, data_dir, as_of=None, days=30, product="ASSISTANT", workspace_id=None, n=5):
     """Top users by cost inside each workspace over the rolling window."""
     usage, prices, _ = _setup(spark, data_dir)

@@ -55,6 +55,45 @@ def workspace_month_leaderboard(usage: DataFrame, prices: DataFrame, n: int = 10
     return ranked.select("usage_month", F.col("cost_rank").cast("int"), "workspace_id", "list_cost", "share")
 
 
+def workspace_cost_concentration(
+    usage: DataFrame, prices: DataFrame, product: str = "ASSISTANT", tops: tuple[int, ...] = (1, 10, 100)
+) -> DataFrame:
+    """How concentrated each month's cost is: shares of the top workspaces and a Herfindahl index.
+
+    Per (usage_month, workspace_id) the cost is summed as in
+    ``workspace_month_leaderboard``. Per month: ``workspaces`` with priced rows, the
+    month's ``list_cost``, ``top<k>_share`` (cost of the k costliest workspaces over
+    the month's total) and ``hhi`` (sum of squared workspace shares, 1 when one
+    workspace holds everything). Shares are NULL when the total is 0.
+
+    The totals, counts and squared sums are plain aggregates; the top-k sums use a
+    rank filter, which Spark runs as a ``WindowGroupLimit`` (each task keeps its
+    local top k per month before the shuffle), so no month's workspaces are ranked
+    in one task.
+    """
+    p = priced_rows(usage, prices, product)
+    per = p.groupBy(month_start("usage_date").alias("usage_month"), "workspace_id").agg(_cost0().alias("list_cost"))
+    cost = F.col("list_cost").cast("double")
+    months = per.groupBy("usage_month").agg(
+        F.count(F.lit(1)).alias("workspaces"),
+        F.sum("list_cost").alias("_total"),
+        F.sum(cost * cost).alias("_squares"),
+    )
+    top = top_n_per_group(per, ["usage_month"], "list_cost", "workspace_id", max(tops), "_rank")
+    top_sums = top.groupBy(F.col("usage_month").alias("_t_month")).agg(
+        *[F.sum(F.when(F.col("_rank") <= k, F.col("list_cost"))).alias(f"_top{k}") for k in tops]
+    )
+    joined = months.join(top_sums, months["usage_month"].eqNullSafe(top_sums["_t_month"]), "left")
+    total = F.col("_total").cast("double")
+    return joined.select(
+        "usage_month",
+        "workspaces",
+        money12(F.col("_total")).alias("list_cost"),
+        *[ratio(F.col(f"_top{k}"), F.col("_total")).alias(f"top{k}_share") for k in tops],
+        F.try_divide(F.col("_squares"), F.when(total != 0, total * total)).alias("hhi"),
+    )
+
+
 def user_cost_leaderboard(usage: DataFrame, prices: DataFrame, scope: Scope, n: int = 5) -> DataFrame:
     """Top ``n`` users by cost inside each workspace over the scope's window."""
     p = price_usage(scope_usage(usage, scope), prices, how="inner")

@@ -21,6 +21,7 @@ ONE_SCAN = [
     "cost_activity_context",
     "sku_daily_billing",
     "workspace_month_leaderboard",
+    "workspace_cost_concentration",
     "user_cost_leaderboard",
     "surface_channel_mix",
     "cost_rollup_subtotals",
