@@ -317,6 +317,12 @@ def record_type_netting(spark, data_dir, product="ASSISTANT"):
     return audits.record_type_netting(usage, product)
 
 
+def retraction_pairing_audit(spark, data_dir, product="ASSISTANT"):
+    """Retractions paired with the originals they negate, per day, workspace and SKU."""
+    usage, _, _ = _setup(spark, data_dir)
+    return audits.retraction_pairing_audit(usage, product)
+
+
 def price_gap_audit(spark, data_dir):
     """Uncovered periods inside each key's price history."""
     _, prices, _ = _setup(spark, data_dir)

@@ -143,6 +143,57 @@ def record_type_netting(usage: DataFrame, product: str = "ASSISTANT") -> DataFra
     return rows.groupBy("usage_date", "workspace_id", "sku_name").agg(*aggs)
 
 
+# A retraction pairs with an original of the same record shape and the negated quantity.
+CORRECTION_MATCH_KEYS = [
+    "usage_date",
+    "account_id",
+    "workspace_id",
+    "cloud",
+    "sku_name",
+    "usage_unit",
+    "usage_start_time",
+    "usage_end_time",
+]
+
+
+def retraction_pairing_audit(usage: DataFrame, product: str = "ASSISTANT") -> DataFrame:
+    """Per day, workspace and SKU: how many retractions have an original they negate.
+
+    No field links a correction to its original, so a retraction is paired by
+    shape: an ORIGINAL with the same account, workspace, cloud, SKU, unit and span,
+    whose quantity is the retraction's negated. Within one such key, ``min(originals,
+    retractions)`` retractions are paired and the rest are unpaired. Re-delivered
+    copies (same record id) count once.
+
+    Counting per key instead of ranking records inside it keeps the plan to three
+    evenly spread aggregations with map-side combining; a key holding very many
+    identical records is never sorted or listed in one task.
+    """
+    rt = F.col("record_type")
+    q = F.col("usage_quantity")
+    rows = (
+        for_product(usage, product)
+        .where(rt.isin("ORIGINAL", "RETRACTION"))
+        .select(*CORRECTION_MATCH_KEYS, "record_id", "record_type", "usage_quantity")
+        .dropDuplicates(["record_id"])
+    )
+    shape = F.when(rt == F.lit("RETRACTION"), -q).otherwise(q)
+    per_key = rows.groupBy(*CORRECTION_MATCH_KEYS, shape.alias("_shape_quantity")).agg(
+        F.count_if(rt == F.lit("ORIGINAL")).alias("_originals"),
+        F.count_if(rt == F.lit("RETRACTION")).alias("_retractions"),
+    )
+    paired = F.least(F.col("_originals"), F.col("_retractions"))
+    unpaired = F.col("_retractions") - paired
+    return per_key.groupBy("usage_date", "workspace_id", "sku_name").agg(
+        F.sum("_originals").cast("bigint").alias("original_records"),
+        F.sum("_retractions").cast("bigint").alias("retraction_records"),
+        F.sum(paired).cast("bigint").alias("paired_retractions"),
+        F.sum(unpaired).cast("bigint").alias("unpaired_retractions"),
+        F.sum(-F.col("_shape_quantity") * F.col("_retractions")).cast("decimal(38,6)").alias("retracted_quantity"),
+        F.sum(-F.col("_shape_quantity") * unpaired).cast("decimal(38,6)").alias("unpaired_quantity"),
+    )
+
+
 def _covered_before(order: list[Column]) -> Column:
     """Latest coverage end among the earlier rows of the key (open ends as far future)."""
     w = Window.partitionBy(*PRICE_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

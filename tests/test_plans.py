@@ -27,6 +27,7 @@ ONE_SCAN = [
     "cost_rollup_subtotals",
     "unattributed_cost_allocation",
     "approx_top_users",
+    "retraction_pairing_audit",
 ]
 
 WINDOWED = ["billing_records", "hourly_detail", "top_cost_drivers", "metadata_coverage", "sku_daily_billing"]
