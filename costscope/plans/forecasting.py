@@ -110,25 +110,40 @@ def cost_forecast_linear(
 def user_usage_features(usage: DataFrame, prices: DataFrame, activity: DataFrame, product: str = "ASSISTANT") -> DataFrame:
     """Per billed user: total cost, record and event counts, and cost shares by surface, channel and unit.
 
-    Shares are pivoted on the categories present in the data; these vocabularies
-    (surfaces, channels, units) are small and fixed by the product, not by volume.
+    The category vocabularies (surfaces, channels, units) are small and fixed by the
+    product, not by volume; one single-row aggregate finds them. Then two grouped
+    aggregations (per user and day, then per user) compute every feature, so the
+    priced usage is read twice in all, whatever the number of categories.
     """
     p = price_usage(for_product(usage, product).where(F.col("run_as").isNotNull()), prices, how="inner")
-    p = p.withColumn("_cost", F.coalesce(F.col("list_cost"), F.lit(0)).cast("double"))
-    base = p.groupBy(F.col("run_as").alias("user_name")).agg(
+    categories = {
+        "surface": F.lower(label("surface", UNKNOWN)),
+        "channel": F.lower(label("channel", UNKNOWN)),
+        "unit": F.lower(F.col("usage_unit")),
+    }
+    tagged = p.select(
+        F.col("run_as").alias("user_name"),
+        F.coalesce(F.col("list_cost"), F.lit(0)).cast("double").alias("_cost"),
+        "usage_date",
+        *[c.alias(f"_{name}") for name, c in categories.items()],
+    )
+    vocab_row = tagged.agg(*[F.array_sort(F.collect_set(f"_{name}")).alias(name) for name in categories]).first()
+    share_names = [
+        (name, value, f"{name}_{value}") for name in categories for value in (vocab_row[name] if vocab_row else [])
+    ]
+    # Per user and day first, then per user: active days are a row count, so no
+    # distinct aggregate has to expand the rows.
+    daily = tagged.groupBy("user_name", "usage_date").agg(
         F.sum("_cost").alias("list_cost"),
         F.count(F.lit(1)).alias("billing_records"),
-        F.count_distinct("usage_date").alias("active_days"),
+        *[F.sum(F.when(F.col(f"_{n}") == F.lit(v), F.col("_cost"))).alias(out) for n, v, out in share_names],
+    )
+    feats = daily.groupBy("user_name").agg(
+        F.sum("list_cost").alias("list_cost"),
+        F.sum("billing_records").alias("billing_records"),
+        F.count(F.lit(1)).alias("active_days"),
+        *[F.sum(out).alias(out) for _, _, out in share_names],
     )
-    feats = base
-    for name, col in (
-        ("surface", label("surface", UNKNOWN)),
-        ("channel", label("channel", UNKNOWN)),
-        ("unit", F.upper(F.col("usage_unit"))),
-    ):
-        tagged = p.withColumn("_cat", F.concat(F.lit(f"{name}_"), F.lower(col)))
-        wide = tagged.groupBy(F.col("run_as").alias("user_name")).pivot("_cat").agg(F.sum("_cost"))
-        feats = feats.join(wide, "user_name", "left")
     events = (
         activity.where(F.col("initiated_by").isNotNull())
         .groupBy(F.col("initiated_by").alias("user_name"))
