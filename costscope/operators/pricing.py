@@ -58,8 +58,9 @@ def _price_side(prices: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _in_force(at: Column, p: DataFrame) -> Column:
-    return (at >= p["_p_start"]) & ((at < p["_p_end"]) | p["_p_end"].isNull())
+def _in_force(at: Column) -> Column:
+    start, end = F.col("_p_start"), F.col("_p_end")
+    return (at >= start) & ((at < end) | end.isNull())
 
 
 def join_effective(
@@ -85,8 +86,9 @@ def join_effective(
     chosen = choose_strategy(prices, strategy)
     p = _price_side(prices, keys)
     fact_columns = list(facts.columns)
-    at_col = facts[at]
-    cond = [facts[k] == p[f"_p_{k}"] for k in keys] + [_in_force(at_col, p)]
+    # Price-side columns carry a ``_p_`` prefix, so plain names are unambiguous.
+    at_col = F.col(at)
+    cond = [F.col(k) == F.col(f"_p_{k}") for k in keys] + [_in_force(at_col)]
 
     if chosen == "broadcast":
         joined = facts.join(F.broadcast(p), cond, how)
@@ -99,20 +101,16 @@ def join_effective(
             hi = hi + dt.timedelta(days=1)
         else:
             lo, hi = day_range
-        first_day = F.greatest(F.to_date(p["_p_start"]), F.lit(lo))
+        first_day = F.greatest(F.to_date(F.col("_p_start")), F.lit(lo))
         last_day = F.least(
-            F.coalesce(F.to_date(p["_p_end"] - F.expr("INTERVAL 1 MICROSECOND")), F.lit(hi)),
+            F.coalesce(F.to_date(F.col("_p_end") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(hi)),
             F.lit(hi),
         )
         p_days = p.where(first_day <= last_day).withColumn(
             "_p_day", F.explode(F.sequence(first_day, last_day))
         )
         f = facts.withColumn("_f_day", F.to_date(at_col))
-        cond = (
-            [f[k] == p_days[f"_p_{k}"] for k in keys]
-            + [f["_f_day"] == p_days["_p_day"]]
-            + [_in_force(f[at], p_days)]
-        )
+        cond = cond + [F.col("_f_day") == F.col("_p_day")]
         joined = f.join(p_days, cond, how)
 
     return joined.select(
