@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costscope.plans import adoption, approximate, audits, chargeback, forecasting, late_data, reports, tables
+from costscope.plans import adoption, approximate, audits, blocks, chargeback, forecasting, late_data, reports, tables
 from costscope.scope import Scope
 from costscope.session import ensure_utc, fresh_dir, table_path
 from costscope.streaming import jobs as streams
@@ -571,3 +571,159 @@ def hourly_cost_watermarked_stream(
         spark, table_path(data_dir, "billing_usage"), price_table(spark, data_dir),
         work_dir or fresh_dir(spark, "stream_watermarked"), product, delay, max_files_per_trigger,
     )
+
+
+# ---------------------------------------------------------------- building blocks, each over the whole tables
+
+
+def usage_source(spark, data_dir):
+    """Billing records with their nested attribution lifted to flat columns."""
+    return usage_table(spark, data_dir)
+
+
+def price_source(spark, data_dir):
+    """The price history with the effective list unit price per row."""
+    return price_table(spark, data_dir)
+
+
+def activity_source(spark, data_dir):
+    """The assistant's interaction log with its declared columns."""
+    return activity_table(spark, data_dir)
+
+
+def rolling_window_filter(spark, data_dir, as_of=None, days=30):
+    """Billing rows of the rolling window ending at ``as_of``."""
+    usage, _, _ = _setup(spark, data_dir)
+    return blocks.rolling_window_filter(usage, resolve_scope(usage, as_of, days))
+
+
+def workspace_filter(spark, data_dir, workspace_id=None):
+    """Billing rows of one workspace (all when None)."""
+    usage, _, _ = _setup(spark, data_dir)
+    return blocks.workspace_filter(usage, workspace_id)
+
+
+def product_filter(spark, data_dir, product="ASSISTANT", surface=None):
+    """Billing rows of one product, optionally of one surface."""
+    usage, _, _ = _setup(spark, data_dir)
+    return blocks.product_filter(usage, product, surface)
+
+
+def label_missing(spark, data_dir, product="ASSISTANT"):
+    """Attribution fields with NULLs replaced by the reports' labels."""
+    usage, _, _ = _setup(spark, data_dir)
+    return blocks.label_missing(usage, product)
+
+
+def status_flags(spark, data_dir, product="ASSISTANT"):
+    """User and price status of every priced row."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.status_flags(usage, prices, product)
+
+
+def list_cost(spark, data_dir, product="ASSISTANT"):
+    """Exact quantity-times-price cost of every priced row."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.list_cost(usage, prices, product)
+
+
+def baseline_variance(spark, data_dir, product="ASSISTANT", days=7):
+    """Daily cost per surface and channel against its trailing average."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.baseline_variance(usage, prices, product, days)
+
+
+def price_join_left(spark, data_dir, product="ASSISTANT"):
+    """Point-in-time price join keeping unpriced rows."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.price_join_left(usage, prices, product)
+
+
+def price_join_inner(spark, data_dir, product="ASSISTANT"):
+    """Point-in-time price join dropping unpriced rows."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.price_join_inner(usage, prices, product)
+
+
+def prior_day_lookup(spark, data_dir, product="ASSISTANT"):
+    """Daily workspace cost beside the previous calendar day's."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.prior_day_lookup(usage, prices, product)
+
+
+def trailing_baseline(spark, data_dir, product="ASSISTANT", days=7):
+    """Daily workspace cost beside its trailing average."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.trailing_baseline(usage, prices, product, days)
+
+
+def outer_reconcile(spark, data_dir, product="ASSISTANT"):
+    """Hourly cost and interactions per workspace and user, full outer."""
+    usage, prices, activity = _setup(spark, data_dir, with_activity=True)
+    return blocks.outer_reconcile(usage, prices, activity, product)
+
+
+def grouped_totals(spark, data_dir, product="ASSISTANT"):
+    """Records, quantity and cost per day, workspace and SKU."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.grouped_totals(usage, prices, product)
+
+
+def hourly_buckets(spark, data_dir, product="ASSISTANT"):
+    """Records and cost per clock hour and workspace."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.hourly_buckets(usage, prices, product)
+
+
+def distinct_counts(spark, data_dir, product="ASSISTANT"):
+    """Exact distinct users, workspaces and agents per day."""
+    usage, _, _ = _setup(spark, data_dir)
+    return blocks.distinct_counts(usage, product)
+
+
+def coverage_ratios(spark, data_dir, product="ASSISTANT"):
+    """User, agent and price coverage per day."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.coverage_ratios(usage, prices, product)
+
+
+def unattributed_cost(spark, data_dir, product="ASSISTANT"):
+    """Cost without a user per day and workspace."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.unattributed_cost(usage, prices, product)
+
+
+def effective_unit_price(spark, data_dir, product="ASSISTANT"):
+    """Cost over quantity per day and SKU."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.effective_unit_price(usage, prices, product)
+
+
+def rank_pivot(spark, data_dir, product="ASSISTANT", n=15):
+    """Workspace and SKU leaderboards side by side by rank."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.rank_pivot(usage, prices, product, n)
+
+
+def share_of_total(spark, data_dir, product="ASSISTANT"):
+    """Each workspace's lifetime cost and share of all cost."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.share_of_total(usage, prices, product)
+
+
+def rank_within_group(spark, data_dir, product="ASSISTANT"):
+    """Every user's rank by cost inside its workspace."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.rank_within_group(usage, prices, product)
+
+
+def top_n_per_group(spark, data_dir, product="ASSISTANT", n=3):
+    """The costliest SKUs of each workspace."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.top_n_skus(usage, prices, product, n)
+
+
+def stack_dimensions(spark, data_dir, product="ASSISTANT"):
+    """Each priced row once per leaderboard dimension."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return blocks.stacked_dimensions(usage, prices, product)
