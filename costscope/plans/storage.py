@@ -65,14 +65,24 @@ def next_version_path(spark: SparkSession, table: str) -> str:
     return version_path(table, highest + 1)
 
 
+def rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` clustered on ``columns`` for a partitioned write (Spark's REBALANCE hint)."""
+    return df.hint("rebalance", *columns)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it writes.
 
     With dynamic partition overwrite a rerun over the same input replaces its
     partitions instead of appending, and partitions it does not touch are kept.
+
+    The rows are first rebalanced on the partition columns, so each task writes few
+    partitions and each partition gets few files; AQE splits a partition larger
+    than the advisory size (a busy date) over several tasks instead of one.
     """
     (
-        df.write.mode("overwrite")
+        rebalanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -25,6 +25,7 @@ from costscope.plans.storage import (
     current_version,
     next_version_path,
     path_exists,
+    rebalanced,
     read_columns,
     write_partitions,
 )
@@ -184,7 +185,7 @@ def usage_record_upsert(raw: DataFrame, target: str) -> DataFrame:
         kept = held.join(delivered.select("record_id"), "record_id", "left_anti")
         merged = kept.unionByName(delivered)
     out = next_version_path(spark, target)
-    merged.write.mode("errorifexists").partitionBy("usage_date").parquet(out)
+    rebalanced(merged, ["usage_date"]).write.mode("errorifexists").partitionBy("usage_date").parquet(out)
     return read_columns(spark, out, UPSERT_COLUMNS)
 
 
