@@ -29,8 +29,9 @@ from costscope.functions.columns import list_cost as _list_cost
 from costscope.sources.schemas import PRICE_KEYS
 
 # Largest price table that is broadcast. A list-price row is about 200 bytes, so
-# this bounds the broadcast relation at a few hundred megabytes.
-BROADCAST_MAX_ROWS = 1_000_000
+# this bounds the broadcast relation near 40 MB per executor; larger histories use
+# the day-bucketed shuffle join.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
