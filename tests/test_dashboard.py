@@ -89,3 +89,20 @@ def test_usage_personas_cover_each_billed_user_once(spark):
     for r in first:
         assert 0 <= r.cluster < 3
         assert r.list_cost == pytest.approx(exact[r.user_name], rel=1e-9, abs=1e-9)
+
+
+def test_report_invariant_check_fails_the_run_on_a_mismatch(spark, monkeypatch):
+    from costscope.plans import reports
+
+    real = reports.hourly_activity
+
+    def short_by_one_hour(activity, scope):
+        # A deliberately broken report for the test: it loses its first hour of events.
+        out = real(activity, scope)
+        first = out.agg({"event_hour_utc": "min"}).first()[0]
+        return out.where(out.event_hour_utc != first)
+
+    monkeypatch.setattr(reports, "hourly_activity", short_by_one_hour)
+    checked = jobs.report_invariant_check(spark, data_dir("odd"))
+    with pytest.raises(Exception, match="report invariant failed: events_r6_r7"):
+        checked.collect()
