@@ -3,7 +3,8 @@
 The rows cover the cases that matter: a start exactly on a price change (start
 inclusive, end exclusive), an open-ended price, overlapping intervals that price a
 record twice, a gap, a NULL unit price, a key with no price and a negative quantity.
-The expected answer is computed by brute force in Python.
+The expected answer is computed by brute force in Python. The reports must also
+agree whichever strategy prices them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,11 @@ from decimal import Decimal
 
 import pytest
 
+from costscope import jobs
 from costscope.operators.pricing import choose_strategy, price_usage
+from costscope.plans import reports
+from tests.compare import differences
+from tests.conftest import data_dir
 
 T = dt.datetime
 
@@ -109,3 +114,15 @@ def test_exact_decimal_cost_is_not_rounded_per_row(spark):
     priced = price_usage(usage, _prices(spark), how="inner", strategy="broadcast")
     total = priced.agg({"list_cost": "sum"}).first()[0]
     assert total == Decimal("0.000000300000")
+
+
+@pytest.mark.parametrize("report", ["billing_records", "hourly_detail", "metadata_coverage", "sku_daily_billing"])
+def test_reports_agree_across_join_strategies(spark, report):
+    folder = data_dir("odd")
+    usage, prices = jobs.usage_table(spark, folder), jobs.price_table(spark, folder)
+    scope = jobs.resolve_scope(usage)
+    fn = getattr(reports, report)
+    broadcast = fn(usage, prices, scope, strategy="broadcast")
+    bucketed = fn(usage, prices, scope, strategy="bucketed")
+    assert broadcast.columns == bucketed.columns
+    assert not differences(broadcast.collect(), bucketed.collect(), broadcast.columns)
