@@ -54,15 +54,17 @@ def approx_cost_quantiles(
 def approx_top_users(usage: DataFrame, prices: DataFrame, scope: Scope, threshold: float = 0.01) -> DataFrame:
     """Users whose cost is at least ``threshold`` of the scope's total cost.
 
-    Per-user sums are combined map-side, and the total enters as a scalar subquery;
-    the reported cost is the user's exact sum, within any stated error bound.
+    Per-user sums are combined map-side, and the total enters as a scalar subquery
+    over those sums; the reported cost is the user's exact sum, within any stated
+    error bound.
     """
     p = price_usage(scope_usage(usage, scope), prices, how="inner")
-    per_user = p.groupBy(label("run_as", UNATTRIBUTED).alias("user_name")).agg(
-        F.sum("list_cost").cast("double").alias("est_cost")
-    )
-    total = p.agg(F.sum("list_cost").cast("double").alias("_total")).scalar()
-    return per_user.where(F.col("est_cost") >= F.lit(threshold) * total).select("user_name", "est_cost")
+    per_user = p.groupBy(label("run_as", UNATTRIBUTED).alias("user_name")).agg(F.sum("list_cost").alias("_cost"))
+    # The total is the sum of the per-user sums, so it is read from the same
+    # aggregate (whose shuffle Spark reuses) instead of scanning the input again.
+    total = per_user.agg(F.sum("_cost").cast("double")).scalar()
+    est = F.col("_cost").cast("double")
+    return per_user.where(est >= F.lit(threshold) * total).select("user_name", est.alias("est_cost"))
 
 
 def sampled_monthly_cost(
