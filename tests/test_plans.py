@@ -33,9 +33,23 @@ ONE_SCAN = [
 WINDOWED = ["billing_records", "hourly_detail", "top_cost_drivers", "metadata_coverage", "sku_daily_billing"]
 
 
+def _depth(line: str) -> int:
+    return len(line) - len(line.lstrip(" :|+-"))
+
+
 def _final_plan(df) -> str:
+    """The executed plan with every adaptive ``Initial Plan`` section (subqueries' too) left out."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    out, skip_from = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        if skip_from is not None and _depth(line) >= skip_from:
+            continue
+        skip_from = None
+        if "== Initial Plan ==" in line:
+            skip_from = _depth(line)
+            continue
+        out.append(line)
+    return "\n".join(out)
 
 
 @pytest.mark.parametrize("name", ONE_SCAN)
