@@ -28,6 +28,17 @@ ONE_SCAN = [
     "unattributed_cost_allocation",
     "approx_top_users",
     "retraction_pairing_audit",
+    "baseline_variance",
+    "prior_day_lookup",
+    "trailing_baseline",
+    "outer_reconcile",
+    "coverage_ratios",
+    "effective_unit_price",
+    "rank_pivot",
+    "share_of_total",
+    "rank_within_group",
+    "top_n_per_group",
+    "stack_dimensions",
 ]
 
 WINDOWED = ["billing_records", "hourly_detail", "top_cost_drivers", "metadata_coverage", "sku_daily_billing"]
