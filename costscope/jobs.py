@@ -323,6 +323,12 @@ def retraction_pairing_audit(spark, data_dir, product="ASSISTANT"):
     return audits.retraction_pairing_audit(usage, product)
 
 
+def unit_price_drift_audit(spark, data_dir, product="ASSISTANT"):
+    """Days on which a price key billed at more than one rate or currency."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return audits.unit_price_drift_audit(usage, prices, product)
+
+
 def price_gap_audit(spark, data_dir):
     """Uncovered periods inside each key's price history."""
     _, prices, _ = _setup(spark, data_dir)

@@ -194,6 +194,28 @@ def retraction_pairing_audit(usage: DataFrame, product: str = "ASSISTANT") -> Da
     )
 
 
+def unit_price_drift_audit(usage: DataFrame, prices: DataFrame, product: str = "ASSISTANT") -> DataFrame:
+    """Per day and price key: the rates and currencies records were priced at, and the rate billed.
+
+    A key drifts on a day when its records met more than one unit price or more
+    than one currency: a price change inside the day, or overlapping price rows
+    that bill a record twice. ``effective_unit_price`` is the summed cost over
+    the summed quantity of the priced rows (NULL when the quantity nets to 0).
+    """
+    p = price_usage(for_product(usage, product), prices, how="inner")
+    g = p.groupBy("usage_date", *PRICE_KEYS).agg(
+        F.count(F.lit(1)).alias("billing_records"),
+        F.sum("usage_quantity").cast("decimal(38,6)").alias("usage_quantity"),
+        money12(F.sum("list_cost")).alias("list_cost"),
+        F.min("unit_price").alias("min_unit_price"),
+        F.max("unit_price").alias("max_unit_price"),
+        F.count_distinct("currency_code").alias("currencies"),
+    )
+    rate = F.try_divide(F.col("list_cost").cast("double"), F.col("usage_quantity").cast("double"))
+    drifted = (F.col("min_unit_price") != F.col("max_unit_price")) | (F.col("currencies") > 1)
+    return g.select("*", rate.alias("effective_unit_price"), F.coalesce(drifted, F.lit(False)).alias("drifted"))
+
+
 def _covered_before(order: list[Column]) -> Column:
     """Latest coverage end among the earlier rows of the key (open ends as far future)."""
     w = Window.partitionBy(*PRICE_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

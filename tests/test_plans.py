@@ -28,6 +28,7 @@ ONE_SCAN = [
     "unattributed_cost_allocation",
     "approx_top_users",
     "retraction_pairing_audit",
+    "unit_price_drift_audit",
     "baseline_variance",
     "prior_day_lookup",
     "trailing_baseline",
