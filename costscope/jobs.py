@@ -210,6 +210,12 @@ def budget_threshold_crossing(spark, data_dir, budget=1000.0, product="ASSISTANT
     return chargeback.budget_threshold_crossing(usage, prices, budget, product)
 
 
+def budget_burn_projection(spark, data_dir, budget=1000.0, product="ASSISTANT"):
+    """First day each account's projected month-end cost reached the budget, beside the actual crossing."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.budget_burn_projection(usage, prices, budget, product)
+
+
 def hourly_cost_profile(spark, data_dir, product="ASSISTANT"):
     """Cost by weekday and hour of day per workspace."""
     usage, prices, _ = _setup(spark, data_dir)

@@ -229,6 +229,32 @@ def budget_threshold_crossing(
     return g.withColumn("days_to_cross", F.datediff("crossing_date", "usage_month").cast("int"))
 
 
+def budget_burn_projection(
+    usage: DataFrame, prices: DataFrame, budget: float = 1000.0, product: str = "ASSISTANT"
+) -> DataFrame:
+    """For each account and month, when a straight-line month-end projection first reached ``budget``.
+
+    On each date with rows the projection is ``mtd_cost / day_of_month x days_in_month``
+    (the month-to-date cost of ``month_to_date_cost``). ``projected_crossing_date`` is
+    the first date whose projection reached the budget and ``crossing_date`` the first
+    whose actual month-to-date cost did; ``warning_days`` is how many days earlier the
+    projection warned (NULL unless both happened).
+    """
+    mtd = month_to_date_cost(usage, prices, product)
+    cost = F.col("mtd_cost").cast("double")
+    projected = cost / F.dayofmonth("usage_date").cast("double") * F.dayofmonth(F.last_day("usage_date")).cast("double")
+    b = F.lit(budget)
+    g = mtd.groupBy("account_id", month_start("usage_date").alias("usage_month")).agg(
+        money12(F.max_by("mtd_cost", "usage_date")).alias("month_cost"),
+        F.max_by(projected, "usage_date").alias("last_projection"),
+        F.min(F.when(projected >= b, F.col("usage_date"))).alias("projected_crossing_date"),
+        F.min(F.when(cost >= b, F.col("usage_date"))).alias("crossing_date"),
+    )
+    return g.withColumn(
+        "warning_days", F.datediff("crossing_date", "projected_crossing_date").cast("int")
+    )
+
+
 def hourly_cost_profile(usage: DataFrame, prices: DataFrame, product: str = "ASSISTANT") -> DataFrame:
     """Cost by ISO weekday (1 = Monday) and UTC hour of day per workspace, per active day."""
     p = priced_rows(usage, prices, product)
