@@ -3,8 +3,8 @@
 A price row applies to a record when the four price keys are equal (plain,
 case-sensitive equality) and ``price_start_time <= at < price_end_time``, a NULL end
 being open. Nothing enforces one price per instant and currency is not a key, so
-overlapping price rows multiply records. That is the source's documented
-behaviour and is kept; ``price_interval_audit`` reports such overlaps.
+overlapping price rows multiply records. The reports keep that on purpose, so a
+bad price history shows up in the cost; ``price_interval_audit`` reports such overlaps.
 
 Two physical strategies:
 
