@@ -174,6 +174,12 @@ def agent_cost_summary(spark, data_dir, product="ASSISTANT"):
     return chargeback.agent_cost_summary(usage, prices, product)
 
 
+def agent_cost_efficiency(spark, data_dir, product="ASSISTANT"):
+    """Weekly cost per record and per user of each agent against its workspace's agents."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.agent_cost_efficiency(usage, prices, product)
+
+
 def surface_channel_mix(spark, data_dir, product="ASSISTANT"):
     """Monthly cost share of each surface and channel."""
     usage, prices, _ = _setup(spark, data_dir)

@@ -7,7 +7,7 @@ matching prices, unmatched rows left out; currencies are added together except i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costscope.functions.columns import (
@@ -123,6 +123,38 @@ def agent_cost_summary(usage: DataFrame, prices: DataFrame, product: str = "ASSI
     )
 
 
+def agent_cost_efficiency(usage: DataFrame, prices: DataFrame, product: str = "ASSISTANT") -> DataFrame:
+    """Per week, workspace and agent or space: cost per record and per billed user against its workspace.
+
+    Priced rows with an agent only. ``workspace_cost_per_record`` is the summed cost
+    over the summed records of all the workspace's agents that week, and
+    ``relative_cost_per_record`` the agent's cost per record over it (1 = average).
+    The workspace figures are a window over the agent-level aggregate, so a window
+    holds one workspace's agents for one week, never its records.
+    """
+    p = priced_rows(usage.where(F.col("agent_id").isNotNull()), prices, product)
+    per = p.groupBy(week_start("usage_date").alias("week_start"), "workspace_id", "agent_id").agg(
+        F.count(F.lit(1)).alias("billing_records"),
+        F.count_distinct("run_as").alias("billed_users"),
+        _cost0().alias("list_cost"),
+    )
+    w = Window.partitionBy("week_start", "workspace_id")
+    ws_rate = ratio(F.sum("list_cost").over(w), F.sum("billing_records").over(w))
+    rate = ratio("list_cost", "billing_records")
+    return per.select(
+        "week_start",
+        "workspace_id",
+        "agent_id",
+        "billing_records",
+        "billed_users",
+        "list_cost",
+        rate.alias("cost_per_record"),
+        ratio("list_cost", "billed_users").alias("cost_per_user"),
+        ws_rate.alias("workspace_cost_per_record"),
+        F.try_divide(rate, ws_rate).alias("relative_cost_per_record"),
+    )
+
+
 def surface_channel_mix(usage: DataFrame, prices: DataFrame, product: str = "ASSISTANT") -> DataFrame:
     """Monthly cost share of each (surface, channel); a stored 'Unknown' merges with NULL."""
     p = priced_rows(usage, prices, product)

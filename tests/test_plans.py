@@ -29,6 +29,7 @@ ONE_SCAN = [
     "approx_top_users",
     "retraction_pairing_audit",
     "unit_price_drift_audit",
+    "agent_cost_efficiency",
     "baseline_variance",
     "prior_day_lookup",
     "trailing_baseline",
