@@ -296,6 +296,15 @@ def unattributed_cost_allocation(spark, data_dir, as_of=None, days=30, product="
     return adoption.unattributed_cost_allocation(usage, prices, activity, scope)
 
 
+
+def session_cost_attribution(
+    spark, data_dir, as_of=None, days=30, product="ASSISTANT", workspace_id=None, gap_minutes=30
+):
+    """Each user's priced cost attributed to their assistant sessions (gap-based)."""
+    usage, prices, activity = _setup(spark, data_dir, with_activity=True)
+    scope = resolve_scope(usage, as_of, days, product, workspace_id)
+    return adoption.session_cost_attribution(usage, prices, activity, scope, gap_minutes)
+
 def user_usage_clusters(spark, data_dir, k=4, seed=7, product="ASSISTANT"):
     """Usage personas of billed users (k-means on their cost mix)."""
     usage, prices, activity = _setup(spark, data_dir, with_activity=True)

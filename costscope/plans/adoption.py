@@ -234,6 +234,93 @@ def unattributed_cost_allocation(
     )
 
 
+def session_cost_attribution(
+    usage: DataFrame, prices: DataFrame, activity: DataFrame, scope: Scope, gap_minutes: int = 30
+) -> DataFrame:
+    """Priced cost of each user attributed to their assistant sessions.
+
+    No field links a billing record to an interaction, so the rule is explicit:
+
+    * a session is a run of one user's interactions in one workspace in which no two
+      consecutive interactions are ``gap_minutes`` or more apart (re-delivered events
+      count once);
+    * the user's priced cost in a workspace and clock hour is split over the sessions
+      that have interactions in that hour, in proportion to those interactions;
+    * cost of the user in hours without any of their interactions is kept on one row
+      per workspace and user with no session (``session_start`` NULL), so the rows
+      add up to the user's whole priced cost. Cost without a user is split by
+      ``unattributed_cost_allocation`` instead.
+
+    Events are first reduced to one row per workspace, user and minute (count, first
+    and last time). Sessions are cut over those rows: gaps inside a minute are under
+    a minute, and the gap between two minutes is the first time of the later minus the
+    last time of the earlier, so boundaries are exact for gaps of a minute or more
+    while a very active user adds at most one row per minute to the ordered window.
+    """
+    if gap_minutes < 1:
+        raise ValueError("gap_minutes must be at least 1")
+    ev = scope_activity(activity, scope).where(F.col("initiated_by").isNotNull())
+    minutes = ev.groupBy(
+        "workspace_id",
+        F.col("initiated_by").alias("user_name"),
+        F.date_trunc("minute", "event_time").alias("_minute"),
+    ).agg(
+        F.count_distinct("event_id").alias("_n"),
+        F.min("event_time").alias("_first"),
+        F.max("event_time").alias("_last"),
+    )
+    by_user = Window.partitionBy("workspace_id", "user_name").orderBy("_minute")
+    gap = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(by_user))
+    starts = minutes.withColumn(
+        "_new", F.when(gap.isNull() | (gap >= F.lit(gap_minutes * 60_000_000)), 1).otherwise(0)
+    )
+    seq = starts.withColumn(
+        "_seq", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    per_hour = seq.groupBy("workspace_id", "user_name", "_seq", hour_utc("_minute").alias("hour_utc")).agg(
+        F.sum("_n").alias("_hour_events"),
+        F.min("_first").alias("_hour_first"),
+        F.max("_last").alias("_hour_last"),
+    )
+    session = Window.partitionBy("workspace_id", "user_name", "_seq")
+    sessions = per_hour.select(
+        "workspace_id",
+        "user_name",
+        "hour_utc",
+        "_hour_events",
+        F.min("_hour_first").over(session).alias("session_start"),
+        F.max("_hour_last").over(session).alias("session_end"),
+        F.sum("_hour_events").over(session).alias("session_events"),
+    )
+
+    priced = price_usage(scope_usage(usage, scope).where(F.col("run_as").isNotNull()), prices, how="inner")
+    cost = priced.groupBy(hour_utc("usage_start_time").alias("hour_utc"), "workspace_id", F.col("run_as").alias("user_name")).agg(
+        F.sum("list_cost").alias("_cost")
+    )
+
+    keys = ["hour_utc", "workspace_id", "user_name"]
+    j = cost.join(sessions, keys, "full_outer")
+    in_hour = F.sum("_hour_events").over(Window.partitionBy(*keys))
+    share = F.when(F.col("_hour_events").isNull(), F.lit(1.0)).otherwise(
+        F.col("_hour_events").cast("double") / in_hour.cast("double")
+    )
+    shared = j.withColumn("_attributed", F.col("_cost").cast("double") * share)
+    out = shared.groupBy("workspace_id", "user_name", "session_start", "session_end").agg(
+        F.coalesce(F.max("session_events"), F.lit(0)).cast("bigint").alias("session_events"),
+        F.count("_cost").cast("bigint").alias("billed_hours"),
+        F.coalesce(F.sum("_attributed"), F.lit(0.0)).alias("attributed_cost"),
+    )
+    return out.select(
+        "workspace_id",
+        "user_name",
+        "session_start",
+        "session_end",
+        "session_events",
+        "billed_hours",
+        round6("attributed_cost").alias("attributed_cost"),
+    )
+
+
 __all__ = [
     "active_users_without_cost",
     "agent_weekly_adoption",
@@ -244,6 +331,7 @@ __all__ = [
     "daily_user_cost_per_event",
     "monthly_user_cohorts",
     "new_vs_returning_users",
+    "session_cost_attribution",
     "unattributed_cost_allocation",
     "user_first_last_usage",
 ]
