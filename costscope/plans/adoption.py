@@ -292,17 +292,19 @@ def session_cost_attribution(
         F.max("_hour_last").over(session).alias("session_end"),
         F.sum("_hour_events").over(session).alias("session_events"),
     )
+    keys = ["hour_utc", "workspace_id", "user_name"]
+    # The hour's total over all sessions is taken before the join, so the join reuses
+    # this window's partitioning instead of shuffling its output again.
+    sessions = sessions.withColumn("_in_hour", F.sum("_hour_events").over(Window.partitionBy(*keys)))
 
     priced = price_usage(scope_usage(usage, scope).where(F.col("run_as").isNotNull()), prices, how="inner")
     cost = priced.groupBy(hour_utc("usage_start_time").alias("hour_utc"), "workspace_id", F.col("run_as").alias("user_name")).agg(
         F.sum("list_cost").alias("_cost")
     )
 
-    keys = ["hour_utc", "workspace_id", "user_name"]
     j = cost.join(sessions, keys, "full_outer")
-    in_hour = F.sum("_hour_events").over(Window.partitionBy(*keys))
     share = F.when(F.col("_hour_events").isNull(), F.lit(1.0)).otherwise(
-        F.col("_hour_events").cast("double") / in_hour.cast("double")
+        F.col("_hour_events").cast("double") / F.col("_in_hour").cast("double")
     )
     shared = j.withColumn("_attributed", F.col("_cost").cast("double") * share)
     out = shared.groupBy("workspace_id", "user_name", "session_start", "session_end").agg(
