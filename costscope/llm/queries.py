@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costscope.llm import bpe, decontamination, line_dedup, pairwise_quality, simhash, toxicity
+from costscope.llm import (
+    bpe,
+    decontamination,
+    licenses,
+    line_dedup,
+    pairwise_quality,
+    pseudonyms,
+    quality_rules,
+    simhash,
+    toxicity,
+    web_text,
+)
 from costscope.llm.labelled import is_held_out, labelled_sample
 from costscope.session import table_path
 
@@ -91,3 +102,49 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that it or an earlier document already had."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and statements in every document, with labels and a confidence."""
+    found = licenses.scan_documents(table(spark, data_dir, "documents"))
+    phrase_labels = F.col("phrases.label")
+    labels = lambda column: F.array_join(F.array_sort(F.array_distinct(column)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        labels(phrase_labels).alias("base_labels"),
+        labels(F.concat(phrase_labels, "detections.label")).alias("labels"),
+        F.coalesce(F.array_max("detections.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Text statistics of every document, and whether fixed and learned quality rules keep it."""
+    docs = table(spark, data_dir, "documents")
+    rules = quality_rules.fit(labelled_sample(docs, table(spark, data_dir, "labels"), "quality", training_rows))
+    return quality_rules.judge_documents(docs, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
+    """Every document with its personal values replaced by pseudonyms of the same format.
+
+    Pass a secret ``key``; equal keys give equal pseudonyms from run to run.
+    """
+    return pseudonyms.pseudonymise(table(spark, data_dir, "documents"), key).select(
+        "doc_id",
+        "text",
+        F.size("kinds").cast("long").alias("n_replaced"),
+        F.array_join(F.array_sort(F.array_distinct("kinds")), ",").alias("kinds"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return web_text.extract_pages(table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
