@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 
 #: How the vocabulary's pre-tokenizer splits text into pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_PIECES = 600_000
+#: At about 250 bytes each, the caches take under 200 MB of a Python worker.
+CACHED_PIECES = 400_000
+CACHED_PAIRS = 400_000
 CACHED_PIECE_LENGTH = 64
 ROWS_OUT = 256
 
@@ -126,7 +128,7 @@ class Vocabulary:
                     continue
                 pair = (before[0], token)
                 if (fits := together.get(pair)) is None:
-                    if len(together) >= 4 * CACHED_PIECES:
+                    if len(together) >= CACHED_PAIRS:
                         together.clear()
                     fits = together[pair] = self.stay_apart(*pair)
                 if not fits:
