@@ -6,48 +6,20 @@ being open. Nothing enforces one price per instant and currency is not a key, so
 overlapping price rows multiply records. The reports keep that on purpose, so a
 bad price history shows up in the cost; ``price_interval_audit`` reports such overlaps.
 
-Two physical strategies:
-
-* ``broadcast``: the price table is small (a list-price history grows with price
-  changes, not with usage). It is broadcast behind a bounded row-count check, and
-  the join runs as a broadcast hash join on the four keys with the interval as a
-  residual condition. The usage side is never shuffled.
-* ``bucketed``: beyond the size bound, each price row is expanded to the UTC days it
-  covers (clipped to the days the usage spans) and both sides are joined on the
-  keys plus the day. Price keys are few (accounts, SKUs and clouds do not grow), so
-  the day spreads the shuffle; AQE's skew-join splitting handles a hot key-day.
+The join is an equality join on the four price keys with the interval as a further
+condition, for batches and for streams alike. Spark broadcasts a price table under
+``spark.sql.autoBroadcastJoinThreshold`` by itself, so that usage is not shuffled, and
+shuffles both sides of a larger one, where adaptive execution splits a hot price key.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costscope.functions.columns import list_cost as _list_cost
 from costscope.sources.schemas import PRICE_KEYS
 
-# Largest price table that is broadcast. A list-price row is about 200 bytes, so
-# this bounds the broadcast relation near 40 MB per executor; larger histories use
-# the day-bucketed shuffle join.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def choose_strategy(prices: DataFrame, strategy: str = "auto", max_rows: int = BROADCAST_MAX_ROWS) -> str:
-    """Resolve ``auto`` to ``broadcast`` or ``bucketed`` by checking the price table's size."""
-    if strategy not in ("auto", "broadcast", "bucketed"):
-        raise ValueError(f"unknown join strategy {strategy!r}")
-    if strategy != "auto":
-        return strategy
-    return "broadcast" if fits_broadcast(prices, max_rows) else "bucketed"
-
-
 def _price_side(prices: DataFrame, keys: list[str]) -> DataFrame:
     return prices.select(
         *[F.col(k).alias(f"_p_{k}") for k in keys],
@@ -70,50 +42,23 @@ def join_effective(
     how: str = "left",
     at: str = "usage_start_time",
     keys: list[str] | None = None,
-    strategy: str = "auto",
-    day_range: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
     """Attach ``currency_code``, ``unit_price`` and ``price_matched`` to each fact row.
 
     ``how`` is ``'left'`` (unpriced facts kept once, with NULL price columns and
     ``price_matched`` false) or ``'inner'`` (unpriced facts dropped).
     ``prices`` is a flattened price table (``flatten_prices``).
-    ``day_range`` (first day, day after the last) bounds the bucketed strategy's
-    expansion; when omitted it is read from the facts.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     keys = list(keys or PRICE_KEYS)
-    chosen = choose_strategy(prices, strategy)
     p = _price_side(prices, keys)
     fact_columns = list(facts.columns)
     # Price-side columns carry a ``_p_`` prefix, so plain names are unambiguous.
     at_col = F.col(at)
     cond = [F.col(k) == F.col(f"_p_{k}") for k in keys] + [_in_force(at_col)]
 
-    if chosen == "broadcast":
-        joined = facts.join(F.broadcast(p), cond, how)
-    else:
-        if day_range is None:
-            bounds = facts.agg(F.min(F.to_date(at_col)), F.max(F.to_date(at_col))).first()
-            lo, hi = bounds[0], bounds[1]
-            if lo is None:
-                lo = hi = dt.date(1970, 1, 1)
-            hi = hi + dt.timedelta(days=1)
-        else:
-            lo, hi = day_range
-        first_day = F.greatest(F.to_date(F.col("_p_start")), F.lit(lo))
-        last_day = F.least(
-            F.coalesce(F.to_date(F.col("_p_end") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(hi)),
-            F.lit(hi),
-        )
-        p_days = p.where(first_day <= last_day).withColumn(
-            "_p_day", F.explode(F.sequence(first_day, last_day))
-        )
-        f = facts.withColumn("_f_day", F.to_date(at_col))
-        cond = cond + [F.col("_f_day") == F.col("_p_day")]
-        joined = f.join(p_days, cond, how)
-
+    joined = facts.join(p, cond, how)
     return joined.select(
         *fact_columns,
         F.col("currency_code"),
@@ -126,9 +71,7 @@ def price_usage(
     usage: DataFrame,
     prices: DataFrame,
     how: str = "left",
-    strategy: str = "auto",
-    day_range: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
     """``join_effective`` on the record start time plus the exact, unrounded ``list_cost``."""
-    joined = join_effective(usage, prices, how=how, strategy=strategy, day_range=day_range)
+    joined = join_effective(usage, prices, how=how)
     return joined.withColumn("list_cost", _list_cost("usage_quantity", "unit_price"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costscope.functions.columns import money12
-from costscope.operators.pricing import fits_broadcast, price_usage
+from costscope.operators.pricing import price_usage
 from costscope.scope import for_product
 from costscope.sources.schemas import PRICE_KEYS, RECORD_TYPES, USAGE_REQUIRED
 
@@ -25,18 +25,13 @@ def duplicate_delivery_audit(raw_usage: DataFrame) -> DataFrame:
     """Record ids delivered more than once, with their copy count and whether all copies agree.
 
     Copies agree when the whole row (nested fields included, NULL equal to NULL)
-    is the same: the least and greatest row of the id are then equal. Both are
-    partial aggregates, so a heavily repeated id is combined map-side.
+    is the same: the least and greatest row of the id are then equal. The ids alone
+    are counted first, so only the few rows whose id repeats are compared in full.
     """
-    row = F.struct(*[F.col(c) for c in raw_usage.columns])
-    g = raw_usage.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
-    )
-    return g.where(F.col("copies") > 1).select(
-        "record_id", "copies", (F.col("_lo") == F.col("_hi")).alias("identical")
-    )
+    repeated = raw_usage.groupBy("record_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    row = F.struct(*[F.col(c) for c in raw_usage.columns]).alias("_row")
+    rows = raw_usage.select("record_id", row).join(repeated, "record_id")
+    return rows.groupBy("record_id", "copies").agg((F.min("_row") == F.max("_row")).alias("identical"))
 
 
 def _price_rows(prices: DataFrame) -> DataFrame:
@@ -175,7 +170,7 @@ def retraction_pairing_audit(usage: DataFrame, product: str = "ASSISTANT") -> Da
         for_product(usage, product)
         .where(rt.isin("ORIGINAL", "RETRACTION"))
         .select(*CORRECTION_MATCH_KEYS, "record_id", "record_type", "usage_quantity")
-        .dropDuplicates(["record_id"])
+        .distinct()
     )
     shape = F.when(rt == F.lit("RETRACTION"), -q).otherwise(q)
     per_key = rows.groupBy(*CORRECTION_MATCH_KEYS, shape.alias("_shape_quantity")).agg(
@@ -223,8 +218,11 @@ def _covered_before(order: list[Column]) -> Column:
 
 
 def price_gap_audit(prices: DataFrame) -> DataFrame:
-    """Periods inside a key's price history that no price row covers (all currencies count)."""
-    rows = _price_rows(prices)
+    """Periods inside a key's price history that no price row covers (all currencies count).
+
+    A row that ends where it starts covers nothing and does not split a gap.
+    """
+    rows = _price_rows(prices).where("price_end_time IS NULL OR price_end_time > price_start_time")
     order = [F.col("price_start_time"), F.coalesce(F.col("price_end_time"), _open_end())]
     with_prev = rows.withColumn("_covered_to", _covered_before(order))
     gaps = with_prev.where(F.col("_covered_to") < F.col("price_start_time"))
@@ -273,8 +271,7 @@ def price_change_impact(usage: DataFrame, prices: DataFrame, product: str = "ASS
     """For each price change, usage in the week before and after and the cost effect of the new price.
 
     A change is an old row ending exactly where a new row of the same key and
-    currency starts. The changes come from the small price table and are broadcast
-    to the usage scan; each usage row meets only the changes of its key.
+    currency starts. Each usage row meets only the changes of its key.
     """
     old = _price_rows(prices).alias("o")
     new = _price_rows(prices).alias("n")
@@ -298,9 +295,6 @@ def price_change_impact(usage: DataFrame, prices: DataFrame, product: str = "ASS
     at = F.col("_c_changed_at")
     jcond = [u[k] == c[f"_c_{k}"] for k in PRICE_KEYS]
     jcond += [u["usage_start_time"] >= at - week, u["usage_start_time"] < at + week]
-    # Usage is the streamed side; the changes (at most one per price row) are
-    # broadcast when the price table passes the broadcast size check.
-    c = F.broadcast(c) if fits_broadcast(prices) else c
     joined = u.join(c, jcond, "inner")
     before = F.col("usage_start_time") < at
     after = F.col("usage_start_time") >= at

@@ -45,22 +45,21 @@ def priced_in_scope(
     how: str,
     warmup_days: int = 0,
     surface: str | None = None,
-    strategy: str = "auto",
 ) -> DataFrame:
     """In-scope usage joined to its point-in-time price, with ``list_cost``."""
     scoped = scope_usage(usage, scope, warmup_days)
     if surface is not None:
         scoped = for_product(scoped, scope.product, surface)
-    return price_usage(scoped, prices, how=how, strategy=strategy)
+    return price_usage(scoped, prices, how=how)
 
 
-def billing_records(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+def billing_records(usage: DataFrame, prices: DataFrame, scope: Scope) -> DataFrame:
     """Every in-scope record with its matching price and rounded cost, newest first.
 
     One row per (record row, matching price row); an unpriced record appears once
     with NULL price columns. No NULL is relabelled.
     """
-    p = priced_in_scope(usage, prices, scope, "left", strategy=strategy)
+    p = priced_in_scope(usage, prices, scope, "left")
     out = p.select(
         "record_id",
         "usage_start_time",
@@ -112,9 +111,9 @@ HOURLY_DETAIL_KEYS = [
 ]
 
 
-def hourly_totals(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+def hourly_totals(usage: DataFrame, prices: DataFrame, scope: Scope) -> DataFrame:
     """``hourly_detail`` before rounding."""
-    p = priced_in_scope(usage, prices, scope, "left", strategy=strategy)
+    p = priced_in_scope(usage, prices, scope, "left")
     labelled = p.select(
         "usage_date",
         hour_utc("usage_start_time").alias("usage_hour_utc"),
@@ -144,12 +143,12 @@ def hourly_totals(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: s
     )
 
 
-def hourly_detail(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+def hourly_detail(usage: DataFrame, prices: DataFrame, scope: Scope) -> DataFrame:
     """Hourly totals over eighteen attribution, SKU and price-status keys, unpriced usage kept.
 
     Labels replace NULLs before grouping, so a stored 'Unknown' merges with NULL.
     """
-    grouped = hourly_totals(usage, prices, scope, strategy)
+    grouped = hourly_totals(usage, prices, scope)
     return grouped.select(
         *HOURLY_DETAIL_KEYS,
         "billing_records",
@@ -159,11 +158,10 @@ def hourly_detail(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: s
 
 
 # Leaderboard dimension types, in output order.
-DRIVER_DIMENSIONS = ["User", "Workspace", "Agent or space ID", "SKU", "Surface", "Channel"]
 
 
 def top_cost_drivers(
-    usage: DataFrame, prices: DataFrame, scope: Scope, n: int = 15, strategy: str = "auto"
+    usage: DataFrame, prices: DataFrame, scope: Scope, n: int = 15
 ) -> DataFrame:
     """Six cost leaderboards side by side, aligned by rank, with shares of each total.
 
@@ -171,7 +169,7 @@ def top_cost_drivers(
     'Unknown'; records without an agent are left out of the agent board only.
     Ranks use unrounded cost (NULL last), ties by value; shares come before the cut.
     """
-    p = priced_in_scope(usage, prices, scope, "inner", strategy=strategy)
+    p = priced_in_scope(usage, prices, scope, "inner")
     long = stack_dimensions(
         p,
         {
@@ -232,14 +230,14 @@ def top_cost_drivers(
 
 
 def daily_series(
-    usage: DataFrame, prices: DataFrame, scope: Scope, baseline_days: int = 7, strategy: str = "auto"
+    usage: DataFrame, prices: DataFrame, scope: Scope, baseline_days: int = 7
 ) -> DataFrame:
     """Unrounded daily series per (usage_date, surface, channel) with both baselines.
 
     Scans ``baseline_days`` extra dates before the window as warm-up and trims them
     only after the look-back windows are computed.
     """
-    p = priced_in_scope(usage, prices, scope, "inner", warmup_days=baseline_days, strategy=strategy)
+    p = priced_in_scope(usage, prices, scope, "inner", warmup_days=baseline_days)
     daily = p.groupBy(
         "usage_date",
         label("surface", UNKNOWN).alias("surface"),
@@ -285,10 +283,10 @@ def _round_trend(df: DataFrame) -> DataFrame:
 
 
 def daily_trend(
-    usage: DataFrame, prices: DataFrame, scope: Scope, baseline_days: int = 7, strategy: str = "auto"
+    usage: DataFrame, prices: DataFrame, scope: Scope, baseline_days: int = 7
 ) -> DataFrame:
     """Daily priced cost per surface and channel against the prior calendar day and a trailing average."""
-    return _round_trend(daily_series(usage, prices, scope, baseline_days, strategy))
+    return _round_trend(daily_series(usage, prices, scope, baseline_days))
 
 
 def cost_spike_flags(
@@ -298,10 +296,9 @@ def cost_spike_flags(
     baseline_days: int = 7,
     threshold: float = 1.0,
     min_cost: float = 0.0,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Days whose cost rose more than ``threshold`` (relative) above the trailing average."""
-    s = daily_series(usage, prices, scope, baseline_days, strategy)
+    s = daily_series(usage, prices, scope, baseline_days)
     flagged = s.where(
         F.col("variance_vs_prior_7d").isNotNull()
         & (F.col("variance_vs_prior_7d") > F.lit(threshold))
@@ -317,9 +314,9 @@ def cost_spike_flags(
     )
 
 
-def coverage_counts(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+def coverage_counts(usage: DataFrame, prices: DataFrame, scope: Scope) -> DataFrame:
     """``metadata_coverage``'s counts and unrounded costs."""
-    p = priced_in_scope(usage, prices, scope, "left", strategy=strategy)
+    p = priced_in_scope(usage, prices, scope, "left")
     return p.groupBy(
         "usage_date",
         "workspace_id",
@@ -338,9 +335,9 @@ def coverage_counts(usage: DataFrame, prices: DataFrame, scope: Scope, strategy:
     )
 
 
-def metadata_coverage(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+def metadata_coverage(usage: DataFrame, prices: DataFrame, scope: Scope) -> DataFrame:
     """Per day, workspace, surface and channel: user, agent and price coverage, and unattributed cost."""
-    g = coverage_counts(usage, prices, scope, strategy)
+    g = coverage_counts(usage, prices, scope)
     return g.select(
         "usage_date",
         "workspace_id",
@@ -375,10 +372,10 @@ def hourly_activity(activity: DataFrame, scope: Scope) -> DataFrame:
 
 
 def surface_cost_by_hour(
-    usage: DataFrame, prices: DataFrame, scope: Scope, code_surface: str, user_col=None, strategy: str = "auto"
+    usage: DataFrame, prices: DataFrame, scope: Scope, code_surface: str, user_col=None
 ) -> DataFrame:
     """Priced cost of one surface per (hour, workspace, user)."""
-    p = priced_in_scope(usage, prices, scope, "inner", surface=code_surface, strategy=strategy)
+    p = priced_in_scope(usage, prices, scope, "inner", surface=code_surface)
     user = F.col("run_as") if user_col is None else user_col(F.col("run_as"))
     return p.groupBy(
         hour_utc("usage_start_time").alias("activity_hour_utc"),
@@ -408,14 +405,13 @@ def cost_activity_context(
     activity: DataFrame,
     scope: Scope,
     code_surface: str = "CODE",
-    strategy: str = "auto",
 ) -> DataFrame:
     """One surface's priced cost beside activity per user, workspace and hour (heuristic).
 
     Users match by plain equality, so NULL users never match and an hour may hold
     a cost-only and an activity-only NULL-user row.
     """
-    cost = surface_cost_by_hour(usage, prices, scope, code_surface, strategy=strategy)
+    cost = surface_cost_by_hour(usage, prices, scope, code_surface)
     events = activity_by_hour(activity, scope)
     both = reconcile(
         cost,
@@ -452,9 +448,9 @@ SKU_DAILY_KEYS = [
 ]
 
 
-def sku_daily_totals(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+def sku_daily_totals(usage: DataFrame, prices: DataFrame, scope: Scope) -> DataFrame:
     """``sku_daily_billing`` before rounding and the unit-price ratio."""
-    p = priced_in_scope(usage, prices, scope, "left", strategy=strategy)
+    p = priced_in_scope(usage, prices, scope, "left")
     return p.groupBy(
         "usage_date",
         "account_id",
@@ -476,12 +472,12 @@ def sku_daily_totals(usage: DataFrame, prices: DataFrame, scope: Scope, strategy
     )
 
 
-def sku_daily_billing(usage: DataFrame, prices: DataFrame, scope: Scope, strategy: str = "auto") -> DataFrame:
+def sku_daily_billing(usage: DataFrame, prices: DataFrame, scope: Scope) -> DataFrame:
     """Daily SKU totals with billed users and effective unit price, unpriced usage kept.
 
     ``product`` is the record's surface (the assistant product it was used through).
     """
-    g = sku_daily_totals(usage, prices, scope, strategy)
+    g = sku_daily_totals(usage, prices, scope)
     return g.select(
         *SKU_DAILY_KEYS,
         "billing_records",

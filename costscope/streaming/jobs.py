@@ -28,7 +28,6 @@ from pyspark.sql.types import StructType
 
 from costscope.functions.columns import hour_utc, money12
 from costscope.operators.pricing import price_usage
-from costscope.operators.pricing import fits_broadcast
 from costscope.plans.storage import hadoop_fs
 from costscope.plans.tables import PRICED_USAGE_COLUMNS, priced_usage
 from costscope.scope import for_product
@@ -55,13 +54,6 @@ def stream_table(
     return reader.parquet(path)
 
 
-def _static_prices(prices: DataFrame) -> DataFrame:
-    """The price lookup of a stream-static join, which is broadcast to every micro-batch."""
-    if not fits_broadcast(prices):
-        raise ValueError("the price table is too large to broadcast to a stream; price records in batch instead")
-    return prices
-
-
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -103,7 +95,7 @@ def usage_stream_daily_cost(
 ) -> DataFrame:
     """Running daily priced cost per workspace over the billing stream; late rows update their day."""
     stream = for_product(flatten_usage(stream_table(spark, usage_path, USAGE_SCHEMA, max_files_per_trigger)), product)
-    priced = price_usage(stream, _static_prices(prices), how="left", strategy="broadcast")
+    priced = price_usage(stream, prices, how="left")
     agg = priced.groupBy("usage_date", "workspace_id").agg(
         F.count(F.lit(1)).alias("billing_records"),
         F.count_if(F.col("price_matched")).alias("priced_records"),
@@ -160,7 +152,7 @@ def hourly_cost_by_workspace_stream_window(
 ) -> DataFrame:
     """Sliding windows of priced cost per workspace, updated as records stream in; none dropped."""
     stream = for_product(flatten_usage(stream_table(spark, usage_path, USAGE_SCHEMA, max_files_per_trigger)), product)
-    priced = price_usage(stream, _static_prices(prices), how="left", strategy="broadcast")
+    priced = price_usage(stream, prices, how="left")
     agg = priced.groupBy(F.window("usage_start_time", window, slide).alias("w"), "workspace_id").agg(
         F.count(F.lit(1)).alias("billing_records"),
         money12(F.sum("list_cost")).alias("list_cost"),
@@ -259,7 +251,7 @@ def hourly_cost_watermarked_stream(
     """
     stream = for_product(flatten_usage(stream_table(spark, usage_path, USAGE_SCHEMA, max_files_per_trigger)), product)
     stream = stream.withWatermark("usage_start_time", delay)
-    priced = price_usage(stream, _static_prices(prices), how="left", strategy="broadcast")
+    priced = price_usage(stream, prices, how="left")
     agg = priced.groupBy(F.window("usage_start_time", "1 hour").alias("w"), "workspace_id").agg(
         F.count(F.lit(1)).alias("billing_records"),
         money12(F.sum("list_cost")).alias("list_cost"),

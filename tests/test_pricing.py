@@ -1,10 +1,10 @@
-"""Point-in-time price join on hand-built rows, both physical strategies.
+"""Point-in-time price join on hand-built rows, with and without a broadcast.
 
 The rows cover the cases that matter: a start exactly on a price change (start
 inclusive, end exclusive), an open-ended price, overlapping intervals that price a
 record twice, a gap, a NULL unit price, a key with no price and a negative quantity.
 The expected answer is computed by brute force in Python. The reports must also
-agree whichever strategy prices them.
+agree whether or not Spark broadcasts the prices.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from decimal import Decimal
 import pytest
 
 from costscope import jobs
-from costscope.operators.pricing import choose_strategy, price_usage
-from costscope.plans import reports
+from costscope.operators.pricing import price_usage
 from tests.compare import differences
 from tests.conftest import data_dir
 
@@ -77,11 +76,19 @@ def _brute_force(usage_rows, how):
     return sorted(out, key=lambda r: (r[0], r[1] or ""))
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "bucketed"])
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_price_join_matches_brute_force(spark, strategy, how):
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as for a price table that is too large to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def _check_price_join(spark, how):
     usage, prices = _usage(spark), _prices(spark)
-    priced = price_usage(usage, prices, how=how, strategy=strategy)
+    priced = price_usage(usage, prices, how=how)
     got = sorted(
         (
             (r.record_id, r.currency_code, r.unit_price, r.price_matched, r.list_cost)
@@ -92,17 +99,14 @@ def test_price_join_matches_brute_force(spark, strategy, how):
     assert got == _brute_force(usage.collect(), how)
 
 
-def test_broadcast_plan_does_not_shuffle_usage(spark):
-    priced = price_usage(_usage(spark), _prices(spark), how="left", strategy="broadcast")
-    plan = priced._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" not in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_price_join_matches_brute_force(spark, how):
+    _check_price_join(spark, how)
 
 
-def test_auto_strategy_checks_size(spark):
-    prices = _prices(spark)
-    assert choose_strategy(prices) == "broadcast"
-    assert choose_strategy(prices, max_rows=3) == "bucketed"
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_shuffled_price_join_matches_brute_force(spark, no_broadcast, how):
+    _check_price_join(spark, how)
 
 
 def test_exact_decimal_cost_is_not_rounded_per_row(spark):
@@ -111,18 +115,21 @@ def test_exact_decimal_cost_is_not_rounded_per_row(spark):
         "account_id string, cloud string, sku_name string, usage_unit string, "
         "record_id string, usage_start_time timestamp, usage_quantity decimal(18,6)",
     )
-    priced = price_usage(usage, _prices(spark), how="inner", strategy="broadcast")
+    priced = price_usage(usage, _prices(spark), how="inner")
     total = priced.agg({"list_cost": "sum"}).first()[0]
     assert total == Decimal("0.000000300000")
 
 
-@pytest.mark.parametrize("report", ["billing_records", "hourly_detail", "metadata_coverage", "sku_daily_billing"])
-def test_reports_agree_across_join_strategies(spark, report):
+@pytest.mark.parametrize(
+    "job",
+    [
+        "hourly_detail", "sku_daily_billing", "usage_stream_daily_cost", "hourly_cost_by_workspace_stream_window",
+        "hourly_cost_watermarked_stream", "priced_usage_stream_sink",
+    ],
+)
+def test_jobs_agree_without_a_broadcast(spark, request, job):
     folder = data_dir("odd")
-    usage, prices = jobs.usage_table(spark, folder), jobs.price_table(spark, folder)
-    scope = jobs.resolve_scope(usage)
-    fn = getattr(reports, report)
-    broadcast = fn(usage, prices, scope, strategy="broadcast")
-    bucketed = fn(usage, prices, scope, strategy="bucketed")
-    assert broadcast.columns == bucketed.columns
-    assert not differences(broadcast.collect(), bucketed.collect(), broadcast.columns)
+    expected = getattr(jobs, job)(spark, folder)
+    rows = expected.collect()
+    request.getfixturevalue("no_broadcast")
+    assert not differences(getattr(jobs, job)(spark, folder).collect(), rows, expected.columns)
