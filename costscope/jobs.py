@@ -121,9 +121,14 @@ def metadata_coverage(spark, data_dir, as_of=None, days=30, product="ASSISTANT",
 
 
 def hourly_activity(spark, data_dir, as_of=None, days=30, workspace_id=None):
-    """Assistant interaction counts per hour, workspace, user and client."""
-    usage, _, activity = _setup(spark, data_dir, with_activity=True)
-    return reports.hourly_activity(activity, resolve_scope(usage, as_of, days, "ASSISTANT", workspace_id))
+    """Assistant interaction counts per hour, workspace, user and client.
+
+    ``as_of`` left out means the latest ``event_date``; billing records are not read.
+    """
+    ensure_utc(spark)
+    activity = activity_table(spark, data_dir)
+    dated = activity.select(F.col("event_date").alias("usage_date"))
+    return reports.hourly_activity(activity, resolve_scope(dated, as_of, days, "ASSISTANT", workspace_id))
 
 
 def cost_activity_context(
@@ -442,8 +447,10 @@ def approx_top_users(spark, data_dir, as_of=None, days=30, product="ASSISTANT",
 
 def sampled_monthly_cost(spark, data_dir, fraction=0.01, seed=42, product="ASSISTANT"):
     """Monthly account cost estimated from a seeded sample of billing rows."""
-    usage, prices, _ = _setup(spark, data_dir)
-    return approximate.sampled_monthly_cost(usage, prices, fraction, seed, product)
+    ensure_utc(spark)
+    raw = read_usage(spark, table_path(data_dir, "billing_usage"))
+    sample = flatten_usage(approximate.sampled_rows(raw, fraction, seed))
+    return approximate.sampled_monthly_cost(sample, price_table(spark, data_dir), fraction, product)
 
 
 # ---------------------------------------------------------------- tables

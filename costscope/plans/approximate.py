@@ -67,12 +67,25 @@ def approx_top_users(usage: DataFrame, prices: DataFrame, scope: Scope, threshol
     return per_user.where(est >= F.lit(threshold) * total).select("user_name", est.alias("est_cost"))
 
 
+def sampled_rows(table: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each row of a Parquet table with probability ``fraction``, repeated rows independently.
+
+    A row is chosen by a hash of the seed, its file's name and its place in the file. So the
+    sample stays the same however Spark splits the files into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return table.where(F.pmod(place, F.lit(1 << 30)) < F.lit(round(fraction * (1 << 30))))
+
+
 def sampled_monthly_cost(
-    usage: DataFrame, prices: DataFrame, fraction: float = 0.01, seed: int = 42, product: str = "ASSISTANT"
+    sample: DataFrame, prices: DataFrame, fraction: float = 0.01, product: str = "ASSISTANT"
 ) -> DataFrame:
-    """Monthly cost per account estimated from a seeded Bernoulli sample of billing rows."""
-    sample = for_product(usage, product).sample(withReplacement=False, fraction=fraction, seed=seed)
-    p = price_usage(sample, prices, how="inner")
+    """Monthly cost per account estimated from ``sample``, billing rows kept with probability ``fraction``.
+
+    The relative error shrinks with the square root of the number of sampled records: about
+    100 of them still leave an error of 10% or more.
+    """
+    p = price_usage(for_product(sample, product), prices, how="inner")
     g = p.groupBy(month_start("usage_date").alias("usage_month"), "account_id").agg(
         F.count(F.lit(1)).alias("sampled_records"),
         F.sum("list_cost").cast("double").alias("_cost"),

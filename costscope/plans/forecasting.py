@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from costscope.functions.columns import UNKNOWN, label
 from costscope.operators.pricing import price_usage
 from costscope.scope import for_product
+from costscope.session import shared_dir
 
 
 def daily_workspace_cost(usage: DataFrame, prices: DataFrame, product: str = "ASSISTANT") -> DataFrame:
@@ -107,19 +108,21 @@ def cost_forecast_linear(
     )
 
 
-def user_usage_features(usage: DataFrame, prices: DataFrame, activity: DataFrame, product: str = "ASSISTANT") -> DataFrame:
-    """Per billed user: total cost, record and event counts, and cost shares by surface, channel and unit.
+def user_usage_features(
+    usage: DataFrame, prices: DataFrame, activity: DataFrame, product: str = "ASSISTANT"
+) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Per billed user: total cost, record and event counts, and shares of cost; and what the shares are of.
 
-    The category vocabularies (surfaces, channels, units) are small and fixed by the
-    product, not by volume; one single-row aggregate finds them. Then two grouped
-    aggregations (per user and day, then per user) compute every feature, so the
-    priced usage is read twice in all, whatever the number of categories.
+    Column ``share_<i>`` is the share of the i-th (kind, value) in the returned list, a kind
+    being surface, channel or SKU. These categories are few and fixed by the product, not by
+    volume; one single-row aggregate finds them. Then two grouped aggregations (per user and
+    day, then per user) compute every feature.
     """
     p = price_usage(for_product(usage, product).where(F.col("run_as").isNotNull()), prices, how="inner")
     categories = {
         "surface": F.lower(label("surface", UNKNOWN)),
         "channel": F.lower(label("channel", UNKNOWN)),
-        "unit": F.lower(F.col("usage_unit")),
+        "sku": F.col("sku_name"),
     }
     tagged = p.select(
         F.col("run_as").alias("user_name"),
@@ -127,33 +130,27 @@ def user_usage_features(usage: DataFrame, prices: DataFrame, activity: DataFrame
         "usage_date",
         *[c.alias(f"_{name}") for name, c in categories.items()],
     )
-    vocab_row = tagged.agg(*[F.array_sort(F.collect_set(f"_{name}")).alias(name) for name in categories]).first()
-    share_names = [
-        (name, value, f"{name}_{value}") for name in categories for value in (vocab_row[name] if vocab_row else [])
-    ]
+    found = tagged.agg(*[F.array_sort(F.collect_set(f"_{name}")).alias(name) for name in categories]).first()
+    shares = [(name, value) for name in categories for value in found[name]]
     # Per user and day first, then per user: active days are a row count, so no
     # distinct aggregate has to expand the rows.
     daily = tagged.groupBy("user_name", "usage_date").agg(
         F.sum("_cost").alias("list_cost"),
         F.count(F.lit(1)).alias("billing_records"),
-        *[F.sum(F.when(F.col(f"_{n}") == F.lit(v), F.col("_cost"))).alias(out) for n, v, out in share_names],
+        *[F.sum(F.when(F.col(f"_{n}") == F.lit(v), F.col("_cost"))).alias(f"share_{i}") for i, (n, v) in enumerate(shares)],
     )
     feats = daily.groupBy("user_name").agg(
         F.sum("list_cost").alias("list_cost"),
         F.sum("billing_records").alias("billing_records"),
         F.count(F.lit(1)).alias("active_days"),
-        *[F.sum(out).alias(out) for _, _, out in share_names],
+        *[F.try_divide(F.sum(f"share_{i}"), F.sum("list_cost")).alias(f"share_{i}") for i in range(len(shares))],
     )
     events = (
         activity.where(F.col("initiated_by").isNotNull())
         .groupBy(F.col("initiated_by").alias("user_name"))
         .agg(F.count(F.lit(1)).alias("assistant_events"))
     )
-    feats = feats.join(events, "user_name", "left").fillna(0)
-    share_cols = [c for c in feats.columns if c.split("_")[0] in ("surface", "channel", "unit")]
-    for c in share_cols:
-        feats = feats.withColumn(c, F.try_divide(F.col(c), F.col("list_cost")))
-    return feats.fillna(0.0)
+    return feats.join(events, "user_name", "left").fillna(0), shares
 
 
 def user_usage_clusters(
@@ -166,20 +163,22 @@ def user_usage_clusters(
 ) -> DataFrame:
     """Group billed users into ``k`` usage personas with k-means on standardised features.
 
-    Features: cost shares by surface, channel and unit, plus log cost, log records,
-    log events and active days. Spark ML's k-means is distributed; each user is one
-    row, so no user's history is collected in one place.
+    Features: cost shares by surface, channel and SKU, plus log cost, log records,
+    log events and active days. They are one row per user, and are stored once in the
+    shared checkpoint folder, since k-means passes over them many times.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = user_usage_features(usage, prices, activity, product)
-    share_cols = [c for c in feats.columns if c.split("_")[0] in ("surface", "channel", "unit")]
+    feats, shares = user_usage_features(usage, prices, activity, product)
+    share_cols = [f"share_{i}" for i in range(len(shares))]
+    shared_dir(usage.sparkSession)
     feats = (
         feats.withColumn("log_cost", F.log1p(F.greatest(F.col("list_cost"), F.lit(0.0))))
         .withColumn("log_records", F.log1p(F.col("billing_records").cast("double")))
         .withColumn("log_events", F.log1p(F.col("assistant_events").cast("double")))
+        .checkpoint()
     )
     inputs = share_cols + ["log_cost", "log_records", "log_events", "active_days"]
     pipeline = Pipeline(
@@ -192,11 +191,11 @@ def user_usage_clusters(
     model = pipeline.fit(feats)
     clustered = model.transform(feats)
     top_surface = F.lit(None).cast("string")
-    surface_cols = [c for c in share_cols if c.startswith("surface_")]
-    if surface_cols:
-        best = F.greatest(*[F.col(c) for c in surface_cols])
-        for c in reversed(surface_cols):
-            top_surface = F.when(F.col(c) == best, F.lit(c[len("surface_"):])).otherwise(top_surface)
+    surfaces = [(value, F.col(f"share_{i}")) for i, (name, value) in enumerate(shares) if name == "surface"]
+    if surfaces:
+        best = F.array_max(F.array(*[share for _, share in surfaces]))
+        for value, share in reversed(surfaces):
+            top_surface = F.when(share == best, F.lit(value)).otherwise(top_surface)
     return clustered.select(
         "user_name",
         F.col("cluster").cast("int").alias("cluster"),

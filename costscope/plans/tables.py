@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costscope.functions.columns import money12
@@ -107,11 +107,19 @@ def priced_usage_table(usage: DataFrame, prices: DataFrame, target: str, product
     return read_columns(usage.sparkSession, target, PRICED_USAGE_COLUMNS)
 
 
+PROGRESS_SCHEMA = "ingestion_date date, input_records bigint, priced_rows bigint, run_id string"
+
+
+def _read_progress(spark: SparkSession, progress: str) -> DataFrame:
+    """Recorded progress. With its schema given, a folder that a stopped write left without files reads as empty."""
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
+
+
 def _pending_dates(spark: SparkSession, rows: DataFrame, date_col: str, progress: str, limit: int | None) -> list[dt.date]:
     """Dates of ``rows`` not yet recorded in ``progress``, ascending (at most ``limit``)."""
     dates = rows.select(date_col).distinct()
     if path_exists(spark, progress):
-        done = spark.read.parquet(progress).select(F.col("ingestion_date").alias(date_col))
+        done = _read_progress(spark, progress).select(F.col("ingestion_date").alias(date_col))
         dates = dates.join(done, date_col, "left_anti")
     found = sorted(r[0] for r in dates.collect() if r[0] is not None)
     return found[:limit] if limit else found
@@ -119,7 +127,7 @@ def _pending_dates(spark: SparkSession, rows: DataFrame, date_col: str, progress
 
 def _record_progress(spark: SparkSession, stats: DataFrame, progress: str, run_id: str) -> DataFrame:
     stats.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(progress)
-    return spark.read.parquet(progress).where(F.col("run_id") == F.lit(run_id)).drop("run_id")
+    return _read_progress(spark, progress).where(F.col("run_id") == F.lit(run_id)).drop("run_id")
 
 
 def priced_usage_incremental(
@@ -135,12 +143,14 @@ def priced_usage_incremental(
     usage_date) and ``progress`` (one row per processed ingestion date). The batch's
     partitions are replaced, never appended, and progress is appended only after the
     data commit, so a run stopped anywhere and rerun neither loses nor doubles a day.
-    Returns one row per ingestion date processed in this run.
+    Returns one row per ingestion date processed in this run; a date without rows of the
+    product has zeros. ``max_dates`` leaves later dates for the next run, and until then the
+    table lacks them.
     """
     spark = usage.sparkSession
     table, progress = f"{target}/table", f"{target}/progress"
     rows = for_product(usage, product)
-    pending = _pending_dates(spark, rows, "ingestion_date", progress, max_dates)
+    pending = _pending_dates(spark, usage, "ingestion_date", progress, max_dates)
     if not pending:
         return spark.createDataFrame([], "ingestion_date date, input_records bigint, priced_rows bigint")
     batch = rows.where(F.col("ingestion_date").isin(*pending))
@@ -151,7 +161,11 @@ def priced_usage_incremental(
         .groupBy("ingestion_date")
         .agg(F.count(F.lit(1)).alias("priced_rows"))
     )
-    inputs = batch.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("input_records"))
+    inputs = (
+        usage.where(F.col("ingestion_date").isin(*pending))
+        .groupBy("ingestion_date")
+        .agg(F.count_if(F.col("billing_origin_product") == F.lit(product)).alias("input_records"))
+    )
     stats = inputs.join(written, "ingestion_date", "left").select(
         "ingestion_date", "input_records", F.coalesce("priced_rows", F.lit(0)).cast("bigint").alias("priced_rows")
     )
@@ -251,10 +265,9 @@ def daily_cost_late_refresh(
     if pending:
         newest = max(pending)
         fresh = rows.where(F.col("ingestion_date").isin(*pending))
-        touched = fresh.select("usage_date").distinct()
-        known = rows.where(F.col("ingestion_date") <= F.lit(newest))
-        # Touched dates are calendar days: a small, bounded broadcast.
-        affected = known.join(F.broadcast(touched), "usage_date", "left_semi")
+        # Touched dates are calendar days. As literals they prune the scan to their partitions.
+        touched = [r[0] for r in fresh.select("usage_date").distinct().collect()]
+        affected = rows.where((F.col("ingestion_date") <= F.lit(newest)) & F.col("usage_date").isin(*touched))
         write_partitions(daily_cost_totals(affected, prices), table, ["usage_date"])
         stats = fresh.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("input_records"))
         _record_progress(spark, stats, progress, uuid.uuid4().hex)
@@ -376,13 +389,17 @@ def report_invariants(
     events = reports.hourly_activity(activity, scope)
     context = reports.cost_activity_context(usage, prices, activity, scope, code_surface)
 
+    def total(column: str) -> Column:
+        """The sum as an exact decimal; 0 where the scope has no rows or no costs."""
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,12)")
+
     def one(df: DataFrame, **aggs) -> DataFrame:
-        return df.agg(*[F.sum(c).cast("decimal(38,12)").alias(name) for name, c in aggs.items()])
+        return df.agg(*[total(c).alias(name) for name, c in aggs.items()])
 
     parts = [
         priced.agg(
             F.count(F.lit(1)).cast("decimal(38,12)").alias("r1_records"),
-            F.sum("list_cost").cast("decimal(38,12)").alias("r1_cost"),
+            total("list_cost").alias("r1_cost"),
         ),
         one(hourly, r2_records="billing_records", r2_cost="list_cost"),
         one(coverage, r5_records="billing_records", r5_cost="list_cost", r5_priced="records_with_price"),

@@ -30,7 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     base = tempfile.mkdtemp(prefix="costscope-")
     spark.sparkContext.setCheckpointDir(base)
-    spark.conf.set("spark.checkpoint.dir", base)
     return base
 
 
