@@ -11,22 +11,22 @@ far. Two tokens may stand side by side if the merge rules leave their joined tex
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import cached_property
 from itertools import chain
 
 import ahocorasick
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from costscope.llm.frames import map_texts
+
 #: How the vocabulary's pre-tokenizer splits text into pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: At about 250 bytes each, the caches take under 200 MB of a Python worker.
-CACHED_PIECES = 400_000
-CACHED_PAIRS = 400_000
+#: At about 250 bytes each, the caches take under 100 MB of a Python worker. Larger ones save little time.
+CACHED_PIECES = 150_000
+CACHED_PAIRS = 200_000
 CACHED_PIECE_LENGTH = 64
-ROWS_OUT = 256
 
 
 def byte_symbols() -> list[str]:
@@ -183,13 +183,13 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         vocabulary = _loaded(shared.value)
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_OUT):
-                rows = batch.iloc[start : start + ROWS_OUT]
-                ids = [vocabulary.encode(text or "") for text in rows["text"]]
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids, "decoded": map(vocabulary.decode, ids)})
-
-    kept = docs.select("doc_id", "text")
-    return kept.mapInPandas(run, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
+
+        def tokens(text: str | None) -> tuple[list[int], str]:
+            ids = vocabulary.encode(text or "")
+            return ids, vocabulary.decode(ids)
+
+        return tokens
+
+    return map_texts(docs, "ids array<int>, decoded string", prepare)

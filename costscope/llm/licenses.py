@@ -10,13 +10,12 @@ suppressed.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from costscope.llm.frames import map_texts
 
 #: Phrases that always count, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -177,20 +176,8 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     label, the first word, the word after the last, and the score of every signature that was
     not suppressed. A null text is an empty one and has neither.
     """
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scanned = [scan(text) for text in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "n_words": [s[0] for s in scanned],
-                "phrases": [s[1] for s in scanned],
-                "detections": [s[2] for s in scanned],
-            })
-
-    return docs.select("doc_id", "text").mapInPandas(
-        run,
-        f"doc_id {doc_id}, n_words long, phrases array<struct<label: string, start: long>>, "
-        "detections array<struct<label: string, start: long, end: long, score: double>>",
+    fields = (
+        "n_words long, phrases array<struct<label: string, start: long>>, "
+        "detections array<struct<label: string, start: long, end: long, score: double>>"
     )
+    return map_texts(docs, fields, lambda: scan)

@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from costscope.llm.frames import map_texts
+
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 DATE_FORMATS = {"date_ymd": "%Y-%m-%d", "date_dmy": "%d.%m.%Y", "date_slash": "%d/%m/%Y", "date_us": "%m/%d/%Y"}
@@ -168,12 +169,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     text stays null. Values that fail validation, such as card numbers with a wrong check
     digit, are left as they are.
     """
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         permuter = Permuter(key)
-        for batch in batches:
-            done = [replace_values(text, lambda kind, value: pseudonym(permuter, kind, value)) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [d[0] for d in done], "kinds": [d[1] for d in done]})
+        return lambda text: replace_values(text, lambda kind, value: pseudonym(permuter, kind, value))
 
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {doc_id}, text string, kinds array<string>")
+    return map_texts(docs, "text string, kinds array<string>", prepare)

@@ -14,11 +14,11 @@ def words(n: int, seed: int) -> str:
 
 
 def odd_documents(spark):
-    """Null and empty texts, white space only, a long text, equal texts, a repeated row, clashing column names."""
+    """Null and empty texts, white space only, a long text, equal texts, a repeated row, no id, clashing column names."""
     long_text = "\n".join(words(300, seed) for seed in range(60))
     texts = [None, "", " \n\t ", long_text, words(40, 1), words(40, 1), "Ünïcode ß 中文 😀  ", "one"]
     rows = [(i, text, None, "x", 0.5, 7) for i, text in enumerate(texts)]
-    return spark.createDataFrame([*rows, rows[4]], SCHEMA)
+    return spark.createDataFrame([*rows, rows[4], (None, words(30, 2), None, None, None, None)], SCHEMA)
 
 
 def empty_documents(spark):
