@@ -1,57 +1 @@
 """Column expressions: cost, rounding, ratios, labels and calendar helpers."""
-
-from costscope.functions.columns import (
-    MISSING,
-    MISSING_PRICE,
-    MONEY6,
-    MONEY12,
-    NOT_AVAILABLE,
-    POPULATED,
-    PRICED,
-    UNATTRIBUTED,
-    UNKNOWN,
-    hour_utc,
-    label,
-    list_cost,
-    money12,
-    month_start,
-    normalize_identity,
-    price_status,
-    ratio,
-    ratio6,
-    relative_change,
-    round6,
-    strip_space,
-    sum_where,
-    user_status,
-    week_start,
-    weighted_rate,
-)
-
-__all__ = [
-    "MISSING",
-    "MISSING_PRICE",
-    "MONEY6",
-    "MONEY12",
-    "NOT_AVAILABLE",
-    "POPULATED",
-    "PRICED",
-    "UNATTRIBUTED",
-    "UNKNOWN",
-    "hour_utc",
-    "label",
-    "list_cost",
-    "money12",
-    "month_start",
-    "normalize_identity",
-    "price_status",
-    "ratio",
-    "ratio6",
-    "relative_change",
-    "round6",
-    "strip_space",
-    "sum_where",
-    "user_status",
-    "week_start",
-    "weighted_rate",
-]

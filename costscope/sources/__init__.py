@@ -1,45 +1 @@
 """Input scans: declared schemas, schema checks and flattening."""
-
-from costscope.sources.readers import (
-    ACTIVITY_COLUMNS,
-    PRICE_FLAT_COLUMNS,
-    USAGE_FLAT_COLUMNS,
-    SchemaMismatch,
-    check_schema,
-    flatten_prices,
-    flatten_usage,
-    load_inputs,
-    read_activity,
-    read_prices,
-    read_usage,
-    select_activity,
-)
-from costscope.sources.schemas import (
-    ACTIVITY_SCHEMA,
-    PRICE_KEYS,
-    PRICES_SCHEMA,
-    RECORD_TYPES,
-    USAGE_REQUIRED,
-    USAGE_SCHEMA,
-)
-
-__all__ = [
-    "ACTIVITY_COLUMNS",
-    "ACTIVITY_SCHEMA",
-    "PRICE_FLAT_COLUMNS",
-    "PRICE_KEYS",
-    "PRICES_SCHEMA",
-    "RECORD_TYPES",
-    "USAGE_FLAT_COLUMNS",
-    "USAGE_REQUIRED",
-    "USAGE_SCHEMA",
-    "SchemaMismatch",
-    "check_schema",
-    "flatten_prices",
-    "flatten_usage",
-    "load_inputs",
-    "read_activity",
-    "read_prices",
-    "read_usage",
-    "select_activity",
-]
