@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,14 +25,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def lookup_side(df: DataFrame) -> DataFrame:
-    """``df``, of short rows, stored and ready to be joined to a much larger side.
+def lookup_side(df: DataFrame, weight: Column | None = None) -> DataFrame:
+    """``df``, stored and ready to be joined to a much larger side.
 
-    It is counted, and broadcast only if its rows are few. The large side then stays where
-    it is. Else Spark shuffles both sides and splits keys with very many rows.
+    Its rows are counted, and it is broadcast only if they are few. The large side then stays
+    where it is. Else Spark shuffles both sides and splits keys with very many rows. Where a
+    row holds a list or a long string, ``weight`` says for how many short rows it counts.
     """
     df = stored(df)
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
+    size = df.count() if weight is None else df.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(df) if size <= MAX_BROADCAST_ROWS else df
 
 
 def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:

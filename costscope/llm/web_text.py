@@ -22,6 +22,8 @@ from costscope.llm.frames import lookup_side
 
 PAGES_PER_HOST = 12
 COMPARED_CHILDREN = 60
+#: Elements nested deeper than this have no path of their own, and their trees are not aligned.
+COMPARED_DEPTH = 100
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -42,11 +44,16 @@ NO_CONTENT_NAMES = re.compile(
 
 
 class Element:
-    __slots__ = ("tag", "name", "path", "children", "content")
+    __slots__ = ("tag", "name", "path", "depth", "children", "content", "in_article")
 
     def __init__(self, tag: str, name: str, parent: Element | None, content: bool):
         self.tag, self.name, self.children, self.content = tag, name, [], content
-        self.path = name if parent is None else f"{parent.path}/{name}"
+        self.depth = 0 if parent is None else parent.depth + 1
+        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        if parent is None:
+            self.path = name
+        else:
+            self.path = f"{parent.path}/{name}" if self.depth <= COMPARED_DEPTH else parent.path
 
     def text(self) -> str:
         """The element's own text, with runs of white space as one space."""
@@ -76,14 +83,19 @@ class PageParser(HTMLParser):
         elif self.open[-1].tag in CLOSES_ITSELF.get(tag, ()):
             self.open.pop()
         parent = self.open[-1]
-        in_article = any(e.tag in ("article", "main") for e in self.open)
-        content = parent.content and tag not in NO_CONTENT_TAGS and not (tag == "header" and not in_article)
+        content = parent.content and tag not in NO_CONTENT_TAGS and not (tag == "header" and not parent.in_article)
         content = content and not (names and tag not in ("html", "body", "article", "main") and NO_CONTENT_NAMES.search(names))
         element = Element(tag, ".".join([tag, *re.sub(r"\S*\d\S*", "", names).split()]), parent, content)
         parent.children.append(element)
         self.open.append(element)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skips ``<![...>`` as browsers do; the base class stops at unknown ones."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_endtag(self, tag: str) -> None:
+        if tag in INLINE or tag in VOID:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
                 del self.open[depth:]
@@ -125,6 +137,8 @@ BREAK = Element("break", "break", None, False)
 
 def matched_children(one: Element, other: Element, size: dict) -> list[tuple[Element, Element]]:
     """The pairs of children, in order, that simple tree matching aligns for the largest common tree."""
+    if max(one.depth, other.depth) >= COMPARED_DEPTH:
+        return []
     a, b = one.elements()[:COMPARED_CHILDREN], other.elements()[:COMPARED_CHILDREN]
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):
@@ -249,7 +263,7 @@ def extract_pages(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> Dat
     Blocks of text are joined by a line break, with white space inside a block as one space. A
     null page is an empty one. Pages without a valid URL share one wrapper.
     """
-    wrappers = lookup_side(learn_wrappers(pages, pages_per_host))
+    wrappers = lookup_side(learn_wrappers(pages, pages_per_host), 1 + F.length("wrapper") / 50)
 
     @F.pandas_udf("string")
     def main_text(html: pd.Series, wrapper: pd.Series) -> pd.Series:

@@ -97,3 +97,16 @@ def test_pages_of_all_kinds(spark):
     assert texts[3] == "Title nxxx\nFirst & bold nxxx\nSecond nxxx"
     assert (texts[20], texts[21], texts[22], texts[23]) == ("", "", "only\npage", "plain")
     assert web_text.extract_pages(pages.limit(0)).count() == 0
+
+
+def test_broken_and_very_deep_pages():
+    """Markup made up for the test, of kinds that hand-written pages have."""
+    texts = {
+        "<p>a<![foo bar]>b": "ab",
+        "<![if IE]><p>a</p><![endif]>b": "a\nb",
+        "<!--[if IE]><p>no</p><![endif]--><p>a</b></i>c": "ac",
+        "<div>" * 20000 + "deep": "deep",
+    }
+    assert {page: web_text.extract(page, "page") for page in texts} == texts
+    deep = ["<div>" * 5000 + f"<p>{'text ' * n}" for n in range(1, 4)]
+    assert web_text.extract(deep[1], web_text.learn_wrapper(deep)) == "text text"
