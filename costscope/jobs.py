@@ -155,6 +155,18 @@ def monthly_account_cost(spark, data_dir, product="ASSISTANT"):
     return chargeback.monthly_account_cost(usage, prices, product)
 
 
+def agent_cost_trend(spark, data_dir, threshold=1.0, product="ASSISTANT"):
+    """Week-over-week change in cost per record of each agent, with marked rises."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.agent_cost_trend(usage, prices, threshold, product)
+
+
+def cost_change_drivers(spark, data_dir, product="ASSISTANT"):
+    """Month-over-month cost change per workspace and SKU, split into usage, price and start or stop."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return chargeback.cost_change_drivers(usage, prices, product)
+
+
 def workspace_month_leaderboard(spark, data_dir, n=10, product="ASSISTANT"):
     """Top workspaces by cost in each month with their share of the month."""
     usage, prices, _ = _setup(spark, data_dir)
@@ -355,6 +367,18 @@ def unit_price_drift_audit(spark, data_dir, product="ASSISTANT"):
     return audits.unit_price_drift_audit(usage, prices, product)
 
 
+def delivery_volume_check(spark, data_dir):
+    """Missing, partial or doubled daily deliveries of billing records and events per account."""
+    usage, _, activity = _setup(spark, data_dir, with_activity=True)
+    return audits.delivery_volume_check(usage, activity)
+
+
+def reported_cost_bridge(spark, data_dir, currency="USD", product="ASSISTANT"):
+    """How far repeats, overlapping prices and mixed currencies overstate each account's monthly cost."""
+    usage, _, _ = _setup(spark, data_dir)
+    return audits.reported_cost_bridge(usage, read_prices(spark, table_path(data_dir, "list_prices")), currency, product)
+
+
 def price_gap_audit(spark, data_dir):
     """Uncovered periods inside each key's price history."""
     _, prices, _ = _setup(spark, data_dir)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costscope.functions.columns import money12
-from costscope.operators.pricing import price_usage
+from costscope.functions.columns import list_cost, money12, month_start
+from costscope.operators.pricing import join_effective, price_usage
 from costscope.scope import for_product
 from costscope.sources.schemas import PRICE_KEYS, RECORD_TYPES, USAGE_REQUIRED
 
@@ -346,3 +346,96 @@ def validation_report(checked: DataFrame, failures_col: str = "failed_checks") -
     """One row per (record_id, check) failed by at least one row, with the failing row count."""
     exploded = checked.select("record_id", F.explode(F.col(failures_col)).alias("check"))
     return exploded.groupBy("record_id", "check").agg(F.count(F.lit(1)).alias("failing_rows"))
+
+
+# ---------------------------------------------------------------- deliveries and overstated cost
+
+
+def delivery_volume_check(usage: DataFrame, activity: DataFrame) -> DataFrame:
+    """Rows delivered per feed, account and day against the same weekday of the last four weeks.
+
+    Every calendar day from an account's first delivery to the feed's last one has a row.
+    ``expected_records`` is the median of the counts 7, 14, 21 and 28 days earlier, and NULL
+    in an account's first 28 days. Repeated rows count, since a doubled delivery is one of
+    the faults to find. The windows hold one account's days, not its records.
+    """
+
+    def days(feed: str, rows: DataFrame, date_col: str) -> DataFrame:
+        account = Window.partitionBy("account_id").orderBy("date")
+        last = rows.agg(F.max(date_col)).scalar()
+        counted = rows.groupBy("account_id", F.col(date_col).alias("date")).agg(F.count(F.lit(1)).alias("n"))
+        until = F.date_sub(F.coalesce(F.lead("date").over(account), F.date_add(last, 1)), 1)
+        filled = counted.withColumn("until", until).select(
+            "account_id", "date", "n", F.explode(F.sequence("date", "until")).alias("delivery_date")
+        )
+        here = F.when(F.col("delivery_date") == F.col("date"), F.col("n")).otherwise(F.lit(0))
+        return filled.select(F.lit(feed).alias("feed"), "account_id", "delivery_date", here.alias("records"))
+
+    every = days("billing_usage", usage, "ingestion_date").unionByName(days("assistant_events", activity, "event_date"))
+    by_day = Window.partitionBy("feed", "account_id").orderBy("delivery_date")
+    earlier = every.withColumn("earlier", F.array(*[F.lag("records", 7 * week).over(by_day) for week in range(1, 5)]))
+    middle = F.array_sort("earlier")
+    expected = F.when(~F.exists("earlier", lambda n: n.isNull()), (middle[1] + middle[2]) / F.lit(2.0))
+    records, usual = F.col("records"), F.col("expected_records")
+    status = (
+        F.when(usual.isNull(), "No history")
+        .when((records == 0) & (usual > 0), "Missing")
+        .when((records > 0) & (records < usual / 2), "Low")
+        .when(records > usual * 2, "High")
+        .otherwise("Normal")
+    )
+    return earlier.withColumn("expected_records", expected).withColumn("status", status).drop("earlier")
+
+
+def reported_cost_bridge(
+    usage: DataFrame, raw_prices: DataFrame, currency: str = "USD", product: str = "ASSISTANT"
+) -> DataFrame:
+    """From each account's reported monthly cost to its net cost, by what overstates it.
+
+    The reports count a record once for each delivery and each matching price row, and add
+    currencies together. In this order, the columns hold the cost of repeated deliveries, of
+    repeated price rows, of prices in other currencies, and of all but one of the prices that
+    overlap. The price kept is the latest to start; of several, the lowest. What remains is
+    ``net_cost``. ``raw_prices`` are the price rows as delivered, with all their columns.
+
+    Equal records and equal price rows are counted before the join, which then meets each once.
+    """
+    record = [*PRICE_KEYS, "record_id", "usage_date", "usage_start_time", "usage_quantity"]
+    records = for_product(usage, product).groupBy(*record).agg(F.count(F.lit(1)).alias("deliveries"))
+    prices = raw_prices.groupBy(*raw_prices.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # The join hands on the price column as it is, so the start and the copies travel inside it.
+    price = F.struct(F.col("pricing.effective_list.default").alias("unit"), F.col("price_start_time").alias("start"), "copies")
+    priced = join_effective(records, prices.withColumn("unit_price", price), how="inner")
+
+    def times(cost: Column, n: str | Column) -> Column:
+        """An exact product: 18 digits before the point and 12 after it, for up to ten million copies."""
+        return money12(cost.cast("decimal(30,12)") * F.col(n).cast("decimal(7,0)"))
+
+    def total(cost: Column) -> Column:
+        return money12(F.coalesce(F.sum(cost), F.lit(0)))
+
+    unit = F.col("unit_price.unit")
+    cost = F.coalesce(list_cost("usage_quantity", unit), F.lit(0))
+    wanted = F.col("currency_code") == F.lit(currency)
+    preference = F.when(wanted, F.struct(F.col("unit_price.start"), unit.isNotNull(), -unit))
+    steps = priced.groupBy(*record, "deliveries").agg(
+        total(times(cost, "unit_price.copies")).alias("once"),
+        total(cost).alias("distinct_prices"),
+        total(F.when(wanted, cost)).alias("one_currency"),
+        money12(F.coalesce(F.max_by(cost, preference), F.lit(0))).alias("net"),
+    )
+    sums = steps.groupBy(month_start("usage_date").alias("usage_month"), "account_id").agg(
+        total(times(F.col("once"), "deliveries")).alias("reported_cost"),
+        *[total(F.col(c)).alias(c) for c in ("once", "distinct_prices", "one_currency", "net")],
+    )
+    removed = lambda before, after: money12(F.col(before) - F.col(after))
+    return sums.select(
+        "usage_month",
+        "account_id",
+        "reported_cost",
+        removed("reported_cost", "once").alias("repeated_records_cost"),
+        removed("once", "distinct_prices").alias("repeated_prices_cost"),
+        removed("distinct_prices", "one_currency").alias("other_currency_cost"),
+        removed("one_currency", "net").alias("overlapping_prices_cost"),
+        F.col("net").alias("net_cost"),
+    )

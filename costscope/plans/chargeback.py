@@ -7,7 +7,7 @@ matching prices, unmatched rows left out; currencies are added together except i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costscope.functions.columns import (
@@ -297,3 +297,71 @@ def hourly_cost_profile(usage: DataFrame, prices: DataFrame, product: str = "ASS
     ).agg(_cost0().alias("list_cost"), F.count_distinct("usage_date").alias("active_days"))
     return g.withColumn("avg_cost_per_active_day", ratio("list_cost", "active_days"))
 
+
+
+def agent_cost_trend(usage: DataFrame, prices: DataFrame, threshold: float = 1.0, product: str = "ASSISTANT") -> DataFrame:
+    """Weekly cost per record of each agent or space against its previous calendar week.
+
+    ``rose`` marks a week whose cost per record is above the previous one by more than
+    ``threshold`` times that value's size, so a negative week is judged the right way round.
+    Without a row for the previous week there is no change, and the week did not rise.
+    """
+    p = priced_rows(usage.where(F.col("agent_id").isNotNull()), prices, product)
+    weekly = p.groupBy("agent_id", week_start("usage_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("billing_records"), _cost0().alias("list_cost")
+    )
+    rated = weekly.withColumn("cost_per_record", ratio("list_cost", "billing_records"))
+    rated = rated.withColumn("prior_cost_per_record", prior_value(["agent_id"], "week_start", "cost_per_record", 7))
+    prior = F.col("prior_cost_per_record")
+    increase = F.col("cost_per_record") - prior
+    return rated.withColumns({
+        "change": ratio(increase, prior),
+        "rose": F.coalesce(increase > F.lit(threshold) * F.abs(prior), F.lit(False)),
+    })
+
+
+COST_LINE = ["account_id", "workspace_id", "cloud", "sku_name", "usage_unit", "currency_code"]
+
+
+def cost_change_drivers(usage: DataFrame, prices: DataFrame, product: str = "ASSISTANT") -> DataFrame:
+    """Why each workspace's cost of a SKU changed from one calendar month to the next.
+
+    Where both months have a quantity above 0, the change is split into more usage at the old
+    rate (``quantity_effect``) and another rate for the new usage (``price_effect``). Else it is
+    all ``start_stop_effect``. The three add up to the change before they are rounded to six
+    decimals. The first month with costs has nothing before it and gets no rows.
+
+    Each month's totals are also dealt to the next month as its prior ones, so one more
+    aggregation puts both months side by side, also when only one of them has usage.
+    """
+    costs = priced_rows(usage, prices, product).where(F.col("list_cost").isNotNull())
+    monthly = costs.groupBy(*COST_LINE, month_start("usage_date").alias("month")).agg(
+        F.sum("usage_quantity").alias("quantity"), F.sum("list_cost").alias("cost")
+    )
+    months = monthly.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
+    none = F.lit(0).cast("decimal(38,12)")
+
+    def side(month: Column, **values: Column) -> Column:
+        return F.struct(month.alias("usage_month"), *[money12(values.get(c, none)).alias(c) for c in ("q", "c", "q0", "c0")])
+
+    quantity, cost = F.col("quantity"), F.col("cost")
+    sides = F.array(side(F.col("month"), q=quantity, c=cost), side(F.add_months("month", 1), q0=quantity, c0=cost))
+    both = (
+        monthly.select(*COST_LINE, F.inline(sides))
+        .where((F.col("usage_month") > months["first"]) & (F.col("usage_month") <= months["last"]))
+        .groupBy("usage_month", *COST_LINE)
+        .agg(*[F.sum(c).alias(c) for c in ("q", "c", "q0", "c0")])
+    )
+    goes_on = (F.col("q") > 0) & (F.col("q0") > 0)
+    q, c, q0, c0 = (F.col(name).cast("double") for name in ("q", "c", "q0", "c0"))
+    rate = F.try_divide(c0, q0)
+    effect = lambda held, value: F.round(F.when(held, value).otherwise(F.lit(0.0)), 6)
+    return both.select(
+        "usage_month",
+        *COST_LINE,
+        money12("c0").alias("prior_cost"),
+        money12("c").alias("list_cost"),
+        effect(goes_on, (q - q0) * rate).alias("quantity_effect"),
+        effect(goes_on, c - q * rate).alias("price_effect"),
+        effect(~goes_on, (F.col("c") - F.col("c0")).cast("double")).alias("start_stop_effect"),
+    )
