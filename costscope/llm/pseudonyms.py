@@ -28,17 +28,23 @@ VALUES = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]+@(?=[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z]))
     |(?P<secret_key>(?<!\w)(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w))
     |(?P<secret>(?<=[=:\s"'])(?<!\w)(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{16,}(?!\w))
-    |(?P<iban>(?<!\w)[A-Z]{2}[0-9]{2}(?:[ ]?[0-9]{4}){3,7}(?:[ ]?[0-9]{1,3})?(?!\w))
+    |(?P<iban>(?<!\w)[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]){11,30}(?!\w))
     |(?P<date_ymd>(?<![\w-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\w-]))
     |(?P<date_dmy>(?<![\w.])[0-9]{2}\.[0-9]{2}\.[0-9]{4}(?!\w|\.[0-9]))
     |(?P<date_slash>(?<![\w/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![\w/]))
     |(?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9]))
     |(?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))
     |(?P<ssn>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
-    |(?P<phone>(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ ]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\w))
+    |(?P<phone>(?<![\w+])\+[1-9](?:[ .-]?\(?[0-9]\)?){7,14}(?!\w)|(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ ]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\w))
     """,
     re.VERBOSE,
 )
+PHONE = re.compile(VALUES.pattern[VALUES.pattern.index("(?P<phone>") :], re.VERBOSE)
+#: The most usual form of a card number; other digits may stand beside it.
+FOUR_GROUPS = re.compile(r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
+#: Card and account numbers as people write them. If one is invalid, its groups are no phone number.
+USUAL_GROUPS = re.compile(r"[0-9]{4}(?:[ -]?[0-9]{4}){3}|[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?")
+CALLING_CODE = re.compile(r"\+(?:[0-9]{1,3}(?=[ .(-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
 
 
 class Permuter:
@@ -96,9 +102,9 @@ def iban_digits(country: str, account: str) -> str:
 
 
 def refill(shape: str, values: str) -> str:
-    """``shape`` with its digits replaced, in order, by those of ``values``."""
+    """``shape`` with its digits and letters replaced, in order, by those of ``values``."""
     given = iter(values)
-    return "".join(next(given) if c in digits else c for c in shape)
+    return "".join(next(given) if c.isalnum() else c for c in shape)
 
 
 def pseudonym(permuter: Permuter, kind: str, value: str) -> str | None:
@@ -111,14 +117,15 @@ def pseudonym(permuter: Permuter, kind: str, value: str) -> str | None:
     if kind == "secret_key":
         return value[:4] + permuter.string(value[4:], kind, (digits + ascii_uppercase,))
     if kind == "card":
-        if luhn_digit(bare[:-1]) != bare[-1]:
+        if len(bare) < 13 or luhn_digit(bare[:-1]) != bare[-1]:
             return None
         changed = permuter.string(bare[:-1], kind)
         return refill(value, changed + luhn_digit(changed))
     if kind == "iban":
-        if iban_digits(value[:2], bare[2:]) != bare[:2]:
+        account = value.replace(" ", "")[4:]
+        if len(account) < 11 or iban_digits(value[:2], account) != value[2:4]:
             return None
-        changed = permuter.string(bare[2:], kind + value[:2])
+        changed = permuter.string(account, kind + value[:2])
         return value[:2] + refill(value[2:], iban_digits(value[:2], changed) + changed)
     if kind == "ip":
         parts = [int(p) for p in value.split(".")]
@@ -136,7 +143,7 @@ def pseudonym(permuter: Permuter, kind: str, value: str) -> str | None:
                 changed = permuter.number(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
                 return dt.date.fromordinal(FIRST_DAY + changed).strftime(form)
         return None
-    country = re.match(r"\+[0-9]{1,3}(?=[ .(-])", value) if kind == "phone" else None
+    country = CALLING_CODE.match(value) if kind == "phone" else None
     kept = country[0] if country else ""
     national = value[len(kept) :]
     return kept + refill(national, permuter.string("".join(c for c in national if c in digits), kind))
@@ -145,20 +152,41 @@ def pseudonym(permuter: Permuter, kind: str, value: str) -> str | None:
 def replace_values(text: str | None, change: Callable[[str, str], str | None]) -> tuple[str | None, list[str]]:
     """The text with every valid value changed, and the kinds of the changed values in order.
 
-    Only lines with a digit or an at sign are searched.
+    Only lines with a digit or an at sign are searched. A match may hold more than the value, such
+    as a card number and its expiry month. If it is invalid, its shorter forms that end at a
+    separator are tried, and then the search goes on inside it.
     """
     if text is None or not SIGNS.search(text):
         return text, []
     kinds: list[str] = []
 
-    def swap(match: re.Match) -> str:
-        changed = change(match.lastgroup, match[0])
-        if changed is None:
-            return match[0]
-        kinds.append(match.lastgroup.split("_")[0])
-        return changed
-
-    lines = [VALUES.sub(swap, line) if SIGNS.search(line) else line for line in text.split("\n")]
+    def changed_line(line: str) -> str:
+        out, done, at, no_phone_before = [], 0, 0, 0
+        while match := VALUES.search(line, at):
+            kind, value, at = match.lastgroup, match[0], match.start() + 1
+            if kind == "phone" and match.start() < no_phone_before:
+                continue
+            spans = [(0, len(value))]
+            if kind in ("card", "iban"):
+                spans += [(0, i) for i in range(len(value) - 1, 12, -1) if value[i] in " -"]
+            if kind == "card":
+                spans = [m.span() for m in FOUR_GROUPS.finditer(value)] + spans
+            for start, end in spans:
+                if (changed := change(kind, value[start:end])) is not None:
+                    out += [line[done : match.start() + start], changed]
+                    done = at = match.start() + end
+                    kinds.append(kind.split("_")[0])
+                    break
+            else:
+                if USUAL_GROUPS.fullmatch(value):
+                    no_phone_before = match.end()
+                elif kind in ("card", "iban") and (phone := PHONE.match(line, match.start())):
+                    out += [line[done : match.start()], change("phone", phone[0])]
+                    done = at = phone.end()
+                    kinds.append("phone")
+        return "".join([*out, line[done:]])
+
+    lines = [changed_line(line) if SIGNS.search(line) else line for line in text.split("\n")]
     return "\n".join(lines), kinds
 
 

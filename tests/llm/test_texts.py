@@ -44,8 +44,9 @@ def test_permutation_of_a_format_hits_every_value_once():
     "value, kind",
     [
         ("4111 1111 1111 1111", "card"), ("203.0.113.7", "ip"), ("+1 (555) 555-0100", "phone"), ("2024-02-29", "date"),
-        ("31.12.1999", "date"), ("jo.doe7@example.com", "email"), ("GB82WEST12345698765432", None), ("078-05-1120", "ssn"),
+        ("31.12.1999", "date"), ("jo.doe7@example.com", "email"), ("GB82WEST12345698765432", "iban"), ("078-05-1120", "ssn"),
         ("4111 1111 1111 1112", None), ("999.1.1.1", None), ("2023-02-30", None), ("DE89 3704 0044 0532 0130 00", "iban"),
+        ("FR14 2004 1010 0505 0001 3M02 606", "iban"), ("NL91ABNA0417164300", "iban"), ("+14155552671", "phone"), ("+33 1 23 45 67 89", "phone"),
     ],
 )
 def test_pseudonyms_keep_the_format_and_stay_linked(value, kind):
@@ -61,6 +62,19 @@ def test_pseudonyms_keep_the_format_and_stay_linked(value, kind):
     assert pseudonyms.replace_values(first, change)[1] == [kind]
 
 
+def test_values_beside_other_numbers_are_found():
+    """Numbers made up for the test; the card number is a public example."""
+    permuter = pseudonyms.Permuter("key")
+    change = lambda k, v: pseudonyms.pseudonym(permuter, k, v)
+    card = change("card", "4111 1111 1111 1111")
+    for text in ("{} 12/27", "{} 123", "12 {}", "AB12 {}", "{} 12/27 and {}"):
+        found, kinds = pseudonyms.replace_values(text.format(*["4111 1111 1111 1111"] * 2), change)
+        assert found == text.format(card, card) and set(kinds) == {"card"}
+    iban = change("iban", "GB82 WEST 1234 5698 7654 32")
+    assert pseudonyms.replace_values("GB82 WEST 1234 5698 7654 32 OR CASH", change) == (f"{iban} OR CASH", ["iban"])
+    assert pseudonyms.replace_values("555 123 4567 12345", change)[1] == ["phone"]
+
+
 def test_licence_statements_and_suppression():
     n_words, phrases, found = licenses.scan("Code. Licensed under the Apache License, Version 2.0. See the MIT\nlicense! mit license")
     assert n_words == 15
