@@ -85,6 +85,22 @@ def test_licence_statements_and_suppression():
     ]
 
 
+@pytest.mark.parametrize(
+    "text, label",
+    [
+        ("Licensed under CC BY-NC 4.0.", "cc-by-nc-4.0"), ("the GNU General Public License", "gpl"), ("Apache License", "apache"),
+        ("This is GPLv3 code", "gpl-3.0"), ("LGPL-2.1-or-later", "lgpl-2.1"), ("released under MIT license", "mit-license"), ("Licensed under MIT", "mit-license"),
+        ("Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa-3.0"),
+        ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2", "gpl-2.0"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit-license"),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+        ("SPDX-License-Identifier: GPL-2.0-only", "gpl-2.0"), ("mit dem Apache nach Python 3.0", None),
+    ],
+)
+def test_short_unversioned_and_full_licence_texts(text, label):
+    assert [d["label"] for d in licenses.scan(text)[2]] == ([label] if label else [])
+
+
 def test_scans_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert licenses.scan_documents(docs).count() == pseudonyms.pseudonymise(docs, "key").count() == docs.count()
