@@ -34,11 +34,12 @@ CLOSES_ITSELF = {
 }
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
 NO_CONTENT_TAGS = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe svg canvas object dialog menu".split()
+    "head title script style noscript template nav footer aside button select textarea iframe svg canvas object dialog menu".split()
 )
+#: Whole class names and ids of elements that are no content, unless they hold the page's main part.
 NO_CONTENT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notice|popup|promo\w*"
-    r"|recommended|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notice|popup|promo\w*"
+    r"|recommended|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|\s)",
     re.IGNORECASE,
 )
 
@@ -70,6 +71,8 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("page", "page", None, True)
         self.open = [self.root]
+        self.made: list[tuple[Element, Element]] = []
+        self.doubtful: set[Element] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -84,8 +87,10 @@ class PageParser(HTMLParser):
             self.open.pop()
         parent = self.open[-1]
         content = parent.content and tag not in NO_CONTENT_TAGS and not (tag == "header" and not parent.in_article)
-        content = content and not (names and tag not in ("html", "body", "article", "main") and NO_CONTENT_NAMES.search(names))
         element = Element(tag, ".".join([tag, *re.sub(r"\S*\d\S*", "", names).split()]), parent, content)
+        if tag == "form" or (names and tag not in ("html", "body", "article", "main") and NO_CONTENT_NAMES.search(names)):
+            self.doubtful.add(element)
+        self.made.append((element, parent))
         parent.children.append(element)
         self.open.append(element)
 
@@ -101,6 +106,25 @@ class PageParser(HTMLParser):
                 del self.open[depth:]
                 return
 
+    def drop_doubtful(self) -> None:
+        """Marks forms, sidebars and the like as no content, but none that holds the main part of the page.
+
+        That is all its article and main elements or, if there are none, over half of its text.
+        """
+        if not self.doubtful:
+            return
+        text, articles = Counter(), Counter()
+        for element, parent in reversed(self.made):
+            if element.content:
+                text[element] += len(element.text())
+                articles[element] += element.tag in ("article", "main")
+                text[parent] += text[element]
+                articles[parent] += articles[element]
+        held = articles if articles[self.root] else text
+        enough = articles[self.root] or text[self.root] // 2 + 1
+        for element, parent in self.made:
+            element.content = element.content and parent.content and not (element in self.doubtful and held[element] < enough)
+
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
@@ -109,6 +133,7 @@ def parse(html: str | None) -> Element:
     parser = PageParser()
     parser.feed(html or "")
     parser.close()
+    parser.drop_doubtful()
     return parser.root
 
 

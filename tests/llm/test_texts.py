@@ -129,6 +129,13 @@ def test_pages_of_all_kinds(spark):
     assert web_text.extract_pages(pages.limit(0)).count() == 0
 
 
+def test_names_and_forms_around_the_article_do_not_drop_it():
+    for start in ("<div class='content has-sidebar'>", "<div class='elementor-widget'>", "<form>", "<div class='widget'>"):
+        for article in ("<p>The long main text</p>", "<article>Short</article>"):
+            page = f"<body>{start}{article}</div></form><div class='share'>Share it</div>"
+            assert web_text.extract(page, "page") in ("The long main text", "Short")
+
+
 def test_broken_and_very_deep_pages():
     """Markup made up for the test, of kinds that hand-written pages have."""
     texts = {
