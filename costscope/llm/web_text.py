@@ -1,29 +1,27 @@
-"""Extracts the main text of web pages with wrappers learned from each host's own pages.
+"""Extracts the main text of web pages with templates learned from all pages of each host.
 
-Pages of one host share a template. Simple tree matching aligns the element trees of a few
-pages: text that stays the same is template, text that varies fills a slot. The element that
-holds most of the varying text is the host's content element, and its path is the wrapper that
-is applied to all pages of the host. Menus, adverts, forms and the like vary too, so elements
-whose tag or class says that they are no content are left out at every step.
+Pages of one host share templates. Text that stays the same at its place on most pages that
+have the place is template; text that varies fills a slot, and all slots together are the main
+text. A place is the path of an element from the root of the page. Menus, adverts, forms and the
+like vary too, so elements whose tag or class says that they are no content are left out.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costscope.llm.frames import lookup_side
+from costscope.llm.frames import lookup_side, stored
 
-PAGES_PER_HOST = 12
-COMPARED_CHILDREN = 60
-#: Elements nested deeper than this have no path of their own, and their trees are not aligned.
-COMPARED_DEPTH = 100
+#: Elements nested deeper than this share the path of the one at this depth.
+PATH_DEPTH = 100
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -32,7 +30,6 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES_ITSELF = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
 NO_CONTENT_TAGS = frozenset(
     "head title script style noscript template nav footer aside button select textarea iframe svg canvas object dialog menu".split()
 )
@@ -54,15 +51,12 @@ class Element:
         if parent is None:
             self.path = name
         else:
-            self.path = f"{parent.path}/{name}" if self.depth <= COMPARED_DEPTH else parent.path
+            self.path = f"{parent.path}/{name}" if self.depth <= PATH_DEPTH else parent.path
 
     def text(self) -> str:
         """The element's own text, with runs of white space as one space."""
         return " ".join("".join(c for c in self.children if isinstance(c, str)).split())
 
-    def elements(self) -> list[Element]:
-        return [c for c in self.children if not isinstance(c, str) and c.content]
-
 
 class PageParser(HTMLParser):
     """Builds the tree of block elements; inline elements belong to the text around them."""
@@ -137,123 +131,66 @@ def parse(html: str | None) -> Element:
     return parser.root
 
 
-def blocks(element: Element) -> Iterator[str]:
-    """The texts of an element's blocks in page order, without elements that are no content."""
+def blocks(element: Element) -> Iterator[tuple[str, str]]:
+    """The path and text of an element's blocks in page order, without elements that are no content."""
     todo: list[Element | str] = [element]
     run: list[str] = []
+    inside = [element.path]
     while todo:
         item = todo.pop()
         if isinstance(item, str):
             run.append(item)
             continue
         if text := " ".join("".join(run).split()):
-            yield text
+            yield inside[-1], text
         run = []
-        if isinstance(item, Element) and item.content:
+        if item is BREAK:
+            inside.pop()
+        elif item.content:
+            inside.append(item.path)
             todo.append(BREAK)
             todo.extend(reversed(item.children))
-    if text := " ".join("".join(run).split()):
-        yield text
 
 
 #: Ends a block where an element ends.
 BREAK = Element("break", "break", None, False)
 
 
-def matched_children(one: Element, other: Element, size: dict) -> list[tuple[Element, Element]]:
-    """The pairs of children, in order, that simple tree matching aligns for the largest common tree."""
-    if max(one.depth, other.depth) >= COMPARED_DEPTH:
-        return []
-    a, b = one.elements()[:COMPARED_CHILDREN], other.elements()[:COMPARED_CHILDREN]
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i, x in enumerate(a):
-        for j, y in enumerate(b):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + matched_size(x, y, size))
-    pairs, i, j = [], len(a), len(b)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((a[i], b[j]))
-    return pairs[::-1]
-
-
-def matched_size(one: Element, other: Element, size: dict) -> int:
-    """The number of elements in the largest tree that two elements have in common."""
-    if one.name != other.name:
-        return 0
-    key = (id(one), id(other))
-    if key not in size:
-        size[key] = 1 + sum(matched_size(x, y, size) for x, y in matched_children(one, other, size))
-    return size[key]
-
-
-def varying_text(one: Element, other: Element, size: dict, mass: Counter) -> None:
-    """Adds the characters of ``other`` that its aligned element in ``one`` lacks, by path."""
-    if (text := other.text()) != one.text():
-        mass[other.path] += len(text)
-    pairs = matched_children(one, other, size)
-    for x, y in pairs:
-        varying_text(x, y, size, mass)
-    aligned = {id(y) for _, y in pairs}
-    for element in other.elements():
-        if id(element) not in aligned:
-            all_text(element, mass)
-
-
-def all_text(element: Element, mass: Counter) -> None:
-    todo = [element]
-    while todo:
-        one = todo.pop()
-        mass[one.path] += len(one.text())
-        todo.extend(one.elements())
+def digest(*parts: str) -> int:
+    """A hash that is the same in every process."""
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
-def learn_wrapper(pages: list[str | None]) -> str:
-    """The path of the content element: the lowest one that holds over half of the varying text.
+def places(html: str | None) -> list[dict]:
+    """Each path of a page once without a text, and once with each text it has there."""
+    found = {(path, text) for path, text in blocks(parse(html))}
+    with_text = [{"path": digest(path), "text": digest(path, text)} for path, text in found]
+    return with_text + [{"path": digest(path), "text": None} for path in {path for path, _ in found}]
 
-    The search ends above paragraphs, headings, list items and table cells. If the pages do
-    not vary, or there is only one, all their text counts.
-    """
-    trees = [parse(page) for page in pages]
-    mass: Counter = Counter()
-    for tree in trees[1:]:
-        varying_text(trees[0], tree, {}, mass)
-    if not mass.total():
-        for tree in trees:
-            all_text(tree, mass)
-    inside: Counter = Counter()
-    for path, n in mass.items():
-        steps = path.split("/")
-        for depth in range(1, len(steps) + 1):
-            if steps[depth - 1].split(".")[0] in TEXT_BLOCKS:
-                break
-            inside["/".join(steps[:depth])] += n
-    within = [path for path, n in inside.items() if 2 * n > mass.total()]
-    return max(within, key=lambda path: (path.count("/"), path), default="page")
-
-
-def extract(html: str | None, wrapper: str) -> str:
-    """The content of a page: its blocks, one a line.
-
-    A page without the wrapper's element is read from its article or main element, or else as
-    a whole.
+
+def article_parts(root: Element) -> list[Element]:
+    """The outermost article elements or, without any, main elements; else the whole page."""
+    found: dict[str, list[Element]] = {"article": [], "main": []}
+    for tag, parts in found.items():
+        todo = [root]
+        while todo:
+            element = todo.pop()
+            if element.tag == tag:
+                parts.append(element)
+            else:
+                todo.extend(c for c in reversed(element.children) if not isinstance(c, str) and c.content)
+    return found["article"] or found["main"] or [root]
+
+
+def extract(html: str | None, template: Collection[int] = ()) -> str:
+    """The content of a page: its blocks without those of the template, one a line.
+
+    Where no template is known, or nothing else is on the page, its article or main elements are
+    the content, or else the whole page.
     """
     root = parse(html)
-    found: dict[str, list[Element]] = {wrapper: [], "article": [], "main": []}
-    todo = [root]
-    while todo:
-        element = todo.pop()
-        kind = wrapper if element.path == wrapper else element.tag
-        if kind in found:
-            found[kind].append(element)
-        if kind != wrapper:
-            todo.extend(reversed(element.elements()))
-    chosen = found[wrapper] or found["article"] or found["main"] or [root]
-    return "\n".join(text for element in chosen for text in blocks(element))
+    kept = [text for path, text in blocks(root) if digest(path, text) not in template] if len(template) else []
+    return "\n".join(kept or [text for part in article_parts(root) for _, text in blocks(part)])
 
 
 def host(url: Column) -> Column:
@@ -261,40 +198,35 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def learn_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
-    """(host, wrapper) for each host in ``pages``, learned from ``pages_per_host`` of its pages at most.
+def learn_templates(pages: DataFrame) -> DataFrame:
+    """(host, template) for each host in ``pages`` with a template: digests of its constant texts.
 
-    Each host's pages are dealt into that many groups, and the lowest hash of ``page_id``
-    speaks for its group. So a host with a third of all pages needs no more room than others.
+    A text is constant if at least two pages, and over half of those with its path, have it there.
     """
-    order = F.xxhash64("page_id", "url")
-    sampled = (
-        pages.groupBy(host(F.col("url")).alias("host"), F.pmod(order, F.lit(pages_per_host)).alias("part"))
-        .agg(F.min_by("html", order).alias("html"))
-        .groupBy("host")
-        .agg(F.array_sort(F.collect_list("html")).alias("sample"))
-    )
 
-    @F.pandas_udf("string")
-    def learn(samples: pd.Series) -> pd.Series:
-        return samples.map(lambda sample: learn_wrapper(list(sample)))
+    @F.pandas_udf("array<struct<path: long, text: long>>")
+    def page_places(html: pd.Series) -> pd.Series:
+        return html.map(places)
 
-    return sampled.select("host", learn("sample").alias("wrapper"))
+    found = pages.select(host(F.col("url")).alias("host"), F.explode(page_places("html")).alias("place"))
+    counted = stored(found.groupBy("host", "place.path", "place.text").agg(F.count("*").alias("n")).where("n > 1"))
+    paths = lookup_side(counted.where("text IS NULL").select("host", "path", F.col("n").alias("pages")))
+    constant = counted.where("text IS NOT NULL").join(paths, ["host", "path"]).where("2 * n > pages")
+    return constant.groupBy("host").agg(F.collect_list("text").alias("template"))
 
 
-def extract_pages(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
+def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for each row of ``pages``: the main text, empty if there is none.
 
     Blocks of text are joined by a line break, with white space inside a block as one space. A
-    null page is an empty one. Pages without a valid URL share one wrapper.
+    null page is an empty one. Pages without a valid URL count as one host.
     """
-    wrappers = lookup_side(learn_wrappers(pages, pages_per_host), 1 + F.length("wrapper") / 50)
+    templates = lookup_side(learn_templates(pages), 1 + F.size("template") / 5)
 
     @F.pandas_udf("string")
-    def main_text(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        return pd.Series([extract(page, path) for page, path in zip(html, wrapper)], dtype="object")
+    def main_text(html: pd.Series, template: pd.Series) -> pd.Series:
+        texts = [extract(page, frozenset(() if known is None else known)) for page, known in zip(html, template)]
+        return pd.Series(texts, dtype="object")
 
     keyed = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    return keyed.join(wrappers, "host", "left").select(
-        "page_id", "url", main_text("html", F.coalesce("wrapper", F.lit("page"))).alias("text")
-    )
+    return keyed.join(templates, "host", "left").select("page_id", "url", main_text("html", "template").alias("text"))

@@ -112,11 +112,20 @@ PAGE = """<html><head><title>t</title></head><body><div class="top">Site</div><d
  {n}<p>Second {n}<script>x("</p>")</script></div><div class="comments">Nice {n}</div><footer>(c)</footer></body></html>"""
 
 
-def test_wrapper_finds_the_content_element():
+def texts_of(spark, pages: list[str]) -> list[str]:
+    rows = [(n, "http://a.example/x", page) for n, page in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in web_text.extract_pages(frame).orderBy("page_id").collect()]
+
+
+def test_template_is_left_out_and_the_content_element_stays(spark):
     pages = [PAGE.format(n="abc" * n) for n in range(1, 6)]
-    wrapper = web_text.learn_wrapper(pages)
-    assert wrapper == "page/html/body/div.body"
-    assert web_text.extract(pages[0], wrapper) == "Title abc\nFirst & bold abc\nSecond abc"
+    assert texts_of(spark, pages)[0] == "Title abc\nFirst & bold abc\nSecond abc"
+
+
+def test_all_varying_parts_of_an_article_stay(spark):
+    page = "<article><h1>Head {n}</h1><div class='lead'>Lead {n}</div><div class='body'><p>Long main text {n}<p>Read our terms</div></article>"
+    assert texts_of(spark, [page.format(n=n) for n in range(3)])[1] == "Head 1\nLead 1\nLong main text 1"
 
 
 def test_pages_of_all_kinds(spark):
@@ -133,10 +142,10 @@ def test_names_and_forms_around_the_article_do_not_drop_it():
     for start in ("<div class='content has-sidebar'>", "<div class='elementor-widget'>", "<form>", "<div class='widget'>"):
         for article in ("<p>The long main text</p>", "<article>Short</article>"):
             page = f"<body>{start}{article}</div></form><div class='share'>Share it</div>"
-            assert web_text.extract(page, "page") in ("The long main text", "Short")
+            assert web_text.extract(page) in ("The long main text", "Short")
 
 
-def test_broken_and_very_deep_pages():
+def test_broken_and_very_deep_pages(spark):
     """Markup made up for the test, of kinds that hand-written pages have."""
     texts = {
         "<p>a<![foo bar]>b": "ab",
@@ -144,6 +153,6 @@ def test_broken_and_very_deep_pages():
         "<!--[if IE]><p>no</p><![endif]--><p>a</b></i>c": "ac",
         "<div>" * 20000 + "deep": "deep",
     }
-    assert {page: web_text.extract(page, "page") for page in texts} == texts
+    assert {page: web_text.extract(page) for page in texts} == texts
     deep = ["<div>" * 5000 + f"<p>{'text ' * n}" for n in range(1, 4)]
-    assert web_text.extract(deep[1], web_text.learn_wrapper(deep)) == "text text"
+    assert texts_of(spark, deep)[1] == "text text"
