@@ -128,6 +128,14 @@ def test_all_varying_parts_of_an_article_stay(spark):
     assert texts_of(spark, [page.format(n=n) for n in range(3)])[1] == "Head 1\nLead 1\nLong main text 1"
 
 
+def test_templates_come_from_all_pages_and_all_children(spark):
+    many = "".join(f"<p>Part {n} of {{n}}" for n in range(80))
+    rare = ["<div class='b'><p>Always here<p>Rare {n}</div>".format(n=n) for n in range(3)]
+    pages = [f"<div class='a'>{many.format(n=n)}<p>Constant end</div>" for n in range(30)] + rare
+    texts = texts_of(spark, pages)
+    assert texts[0].split("\n") == [f"Part {n} of 0" for n in range(80)] and texts[30:] == ["Rare 0", "Rare 1", "Rare 2"]
+
+
 def test_pages_of_all_kinds(spark):
     rows = [(n, "http://a.example/x", PAGE.format(n=f"n{'x' * n}")) for n in range(20)]
     rows += [(20, None, None), (21, "no url", ""), (22, "http://b.example", "<article>only <p>page"), (23, None, "plain")]
