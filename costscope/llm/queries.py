@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from costscope.llm import (
     bpe,
+    collocations,
     decontamination,
     licenses,
     line_dedup,
     pairwise_quality,
+    periodic_runs,
     pseudonyms,
     quality_rules,
     simhash,
@@ -148,3 +150,25 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_text.extract_pages(table(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most unusually often."""
+    return collocations.mine_collocations(table(spark, data_dir, "documents"))
+
+
+def repeated_run_digests(docs: DataFrame) -> DataFrame:
+    """For every document, its number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_documents(docs)
+    longest = F.array_sort("runs", lambda a, b: F.when(a.length != b.length, b.length - a.length).when(a.start != b.start, a.start - b.start).otherwise(a.period - b.period).cast("int"))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    return found.withColumn("longest", F.get(longest, 0)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
