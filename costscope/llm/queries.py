@@ -21,6 +21,7 @@ from costscope.llm import (
     periodic_runs,
     pseudonyms,
     quality_rules,
+    similar_sets,
     simhash,
     toxicity,
     web_text,
@@ -172,3 +173,8 @@ def repeated_run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of word shingles, and the group of similar documents that it belongs to."""
+    return similar_sets.similar_documents(table(spark, data_dir, "documents"))
