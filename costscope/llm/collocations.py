@@ -10,11 +10,12 @@ after the overlap, so each occurrence counts once.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefg
 STOP = b"."
 #: One in so many word pairs is a trigger, which makes it the usual number of words in a chunk.
 CHUNK_WORDS = 64
-PHRASES_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 10_000_000
 #: Texts of so many characters share a block of phrases.
 BLOCK_CHARS = 3_000_000
 HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -55,24 +56,51 @@ def chunks(text: bytes) -> Iterator[bytes]:
     yield b" ".join(tokens[start:])
 
 
-def chunk_phrases(chunk: bytes) -> Iterator[bytes]:
-    """The phrases that end in a chunk's own words; those with a full stop are none."""
-    tokens = chunk.split(b" ")
-    own = 0 if tokens[0] == STOP else 2
-    yield from tokens[own:]
-    yield from map(b" ".join, zip(tokens[max(own - 1, 0) :], tokens[max(own, 1) :]))
-    yield from map(b" ".join, zip(tokens, tokens[1:], tokens[2:]))
+def count_in_chunks(chunks: list[bytes], times: list[int], blocks: int) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
+    """(block, phrases, counts) of the phrases that end in the chunks' own words; those with a full stop are none.
 
-
-def by_block(counts: Counter[bytes], blocks: int) -> Iterator[tuple[int, bytes, list[int]]]:
-    """(block, phrases, counts): the phrases of each block in order, one a line."""
-    parts: dict[int, list[bytes]] = defaultdict(list)
-    for phrase in counts:
-        if STOP not in phrase:
-            parts[zlib.crc32(phrase) % blocks].append(phrase)
-    for block, phrases in parts.items():
-        phrases.sort()
-        yield block, b"\n".join(phrases), list(map(counts.__getitem__, phrases))
+    ``times`` says how often each chunk occurs. A block's phrases are in order, one a line.
+    """
+    sizes = np.array([chunk.count(b" ") + 1 for chunk in chunks])
+    tokens = b" ".join(chunks).split(b" ")
+    words = sorted(set(tokens))
+    number = dict(zip(words, range(len(words))))
+    codes = np.fromiter(map(number.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+    hashes = np.fromiter(map(zlib.crc32, words), dtype=np.uint32, count=len(words))
+    weights = np.repeat(np.array(times, dtype=np.int64), sizes)
+    a_word = codes != number.get(STOP, -1)
+    starts = np.cumsum(sizes) - sizes
+    overlap = starts[a_word[starts]]
+    ends = a_word.copy()
+    ends[overlap] = ends[overlap + 1] = False
+    vocabulary = pa.array(words, pa.binary()).cast(pa.string())
+    del tokens, words, number
+    # Numbers for the phrases that end at each place, in their order: first words, then one word more each time.
+    phrase, whole = codes, a_word
+    for size in range(1, MAX_WORDS + 1):
+        last = np.flatnonzero(whole)
+        order = np.argsort(phrase[last])
+        last = last[order]
+        new = np.diff(phrase[last], prepend=-1) != 0
+        phrase = np.zeros_like(codes)
+        phrase[last] = np.cumsum(new)
+        own = ends[last]
+        counts = np.bincount(phrase[last[own]], weights=weights[last[own]], minlength=int(new.sum()) + 1)[1:].astype(np.int64)
+        shown = np.flatnonzero(counts)
+        columns = [codes[last[new][shown] - back] for back in range(size - 1, -1, -1)]
+        block = np.zeros(len(shown), dtype=np.uint32)
+        for column in columns:
+            block = (block ^ hashes[column]) * HASH_FACTOR
+        block = (block >> np.uint32(4)) % blocks
+        order = np.argsort(block, kind="stable")
+        edges = np.append(np.flatnonzero(np.diff(block[order].astype(np.int64), prepend=-1)), len(order))
+        names = [vocabulary.take(pa.array(column[order])) for column in columns]
+        joined = pc.binary_join_element_wise(*names, " ") if size > 1 else names[0]
+        lists = lambda values: pa.ListArray.from_arrays(pa.array(edges, pa.int32()), values)
+        yield pa.array(block[order][edges[:-1]], pa.int64()), pc.binary_join(lists(joined), "\n"), lists(pa.array(counts[shown][order]))
+        # One word more, where the place before ends a phrase too.
+        whole = a_word & np.append(False, whole[:-1])
+        phrase = np.append(0, phrase[:-1]) * len(vocabulary) + codes
 
 
 def count_phrases(docs: DataFrame) -> DataFrame:
@@ -95,38 +123,36 @@ def count_phrases(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary())], names=["lang", "chunk"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter[bytes]] = defaultdict(Counter)
+        waiting: dict[str, tuple[list[bytes], list[int]]] = defaultdict(lambda: ([], []))
+        size = 0
 
         def sent() -> Iterator[pa.RecordBatch]:
-            while counts:
-                lang, phrases = counts.popitem()
-                for block, names, numbers in by_block(phrases, blocks):
-                    yield pa.RecordBatch.from_pylist([{"lang": lang, "block": block, "phrases": names, "counts": numbers}], sent_schema)
+            while waiting:
+                lang, (found, times) = waiting.popitem()
+                for columns in count_in_chunks(found, times, blocks):
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(columns[0]), pa.string()), *columns], schema=sent_schema)
 
         for batch in batches:
             for lang, chunk, times in zip(*(column.to_pylist() for column in batch.columns)):
-                phrases = counts[lang]
-                if times == 1:
-                    phrases.update(chunk_phrases(chunk))
-                else:
-                    for phrase in chunk_phrases(chunk):
-                        phrases[phrase] += times
-            if sum(map(len, counts.values())) > PHRASES_AT_ONCE:
+                waiting[lang][0].append(chunk)
+                waiting[lang][1].append(times)
+                size += len(chunk)
+            if size > CHARS_AT_ONCE:
                 yield from sent()
+                size = 0
         yield from sent()
 
     def add_up(block: pa.Table) -> pa.Table:
-        total: Counter[bytes] = Counter()
-        for names, numbers in zip(block.column("phrases"), block.column("counts")):
-            for phrase, n in zip(names.as_py().split(b"\n"), numbers.as_py()):
-                total[phrase] += n
-        frequent = {phrase.decode(): n for phrase, n in total.items() if n >= MIN_COUNT}
-        frequent[""] = sum(n for phrase, n in total.items() if b" " not in phrase)
-        return pa.table({"lang": [block.column("lang")[0].as_py()] * len(frequent), "phrase": list(frequent), "n": list(frequent.values())})
-
-    sent_schema = pa.schema([("lang", pa.string()), ("block", pa.int64()), ("phrases", pa.binary()), ("counts", pa.list_(pa.int64()))])
+        phrases = pc.list_flatten(pc.split_pattern(block.column("phrases"), "\n"))
+        sent = pa.table({"phrase": phrases, "n": pc.list_flatten(block.column("counts"))})
+        total = sent.group_by("phrase").aggregate([("n", "sum")]).rename_columns(["phrase", "n"])
+        words = pc.sum(total.filter(pc.invert(pc.match_substring(total["phrase"], " ")))["n"]).as_py() or 0
+        frequent = pa.concat_tables([total.filter(pc.greater_equal(total["n"], MIN_COUNT)), pa.table({"phrase": [""], "n": [words]})])
+        return frequent.add_column(0, "lang", pa.array([block.column("lang")[0].as_py()] * len(frequent), pa.string()))
+
+    sent_schema = pa.schema([("lang", pa.string()), ("block", pa.int64()), ("phrases", pa.string()), ("counts", pa.list_(pa.int64()))])
     dictionary = texts.mapInArrow(cut, "lang string, chunk binary").groupBy("lang", "chunk").count()
-    sent_blocks = dictionary.mapInArrow(count, "lang string, block long, phrases binary, counts array<long>")
+    sent_blocks = dictionary.mapInArrow(count, "lang string, block long, phrases string, counts array<long>")
     counted = sent_blocks.groupBy("lang", "block").applyInArrow(add_up, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
