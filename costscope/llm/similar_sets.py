@@ -34,6 +34,8 @@ RARITY_SLOTS = 1 << 18
 #: Usual bounds of a group.
 GROUP_SETS = 64
 GROUP_TOKENS = 1 << 20
+#: Logarithm of how much larger one set of a group may be than another.
+SIZE_STEP = 0.05
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,14 +106,30 @@ def summarise(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def make_groups(keyed: DataFrame) -> DataFrame:
-    """(set, group) of the sets in ``keyed`` (set, size, key), by the rarest key that each has.
+    """(set, group) of the sets in ``keyed`` (set, size, key), by the rough size of each and its key that most others have.
 
-    Similar sets mostly have the same one. Sets are dealt over several groups where they are many or large.
+    Similar sets mostly have the same ones. Sets are dealt over several groups where they are many or large.
     """
-    leads = keyed.groupBy("set", "size").agg(F.min("key").alias("lead"))
+    counted = keyed.join(lookup_side(keyed.groupBy("key").agg(F.count("*").alias("n"))), "key")
+    leads = counted.groupBy("set", "size").agg(F.max(F.struct("n", "key")).alias("most"))
+    leads = leads.select("set", "size", F.col("most.key").alias("lead"), F.floor(F.log("size") / SIZE_STEP).alias("scale"))
     parts = F.ceil(F.greatest(F.count("*") / GROUP_SETS, F.sum("size") / GROUP_TOKENS))
-    dealt = leads.join(leads.groupBy("lead").agg(parts.alias("parts")), "lead")
-    return dealt.select("set", F.xxhash64("lead", F.pmod(F.xxhash64("set"), F.col("parts"))).alias("group"))
+    dealt = leads.join(leads.groupBy("lead", "scale").agg(parts.alias("parts")), ["lead", "scale"])
+    return dealt.select("set", F.xxhash64("lead", "scale", F.pmod(F.xxhash64("set"), F.col("parts"))).alias("group"))
+
+
+def qualifying(met: DataFrame, spans: DataFrame) -> DataFrame:
+    """The distinct pairs in ``met`` (one, other, a row for each key that both have) that may hold similar sets.
+
+    The fewer tokens two sets may have for themselves, the more of their first tokens must be the same.
+    ``spans`` (group, least, most) tells the sizes of the sets in each group.
+    """
+    side = lambda name: spans.select(F.col("group").alias(name), F.col("least").alias(f"{name}_least"), F.col("most").alias(f"{name}_most"))
+    counted = met.groupBy("one", "other").agg(F.count("*").alias("shared")).join(side("one"), "one").join(side("other"), "other")
+    least, most = F.least("one_least", "other_least"), F.greatest("one_most", "other_most")
+    needed = F.floor(SIMILARITY * (least + most) / (100 + SIMILARITY)) - F.ceil(SIMILARITY * most / 100)
+    close = f"100 * one_most >= {SIMILARITY} * other_least AND 100 * other_most >= {SIMILARITY} * one_least"
+    return counted.where(F.expr(close) & (F.col("shared") >= needed)).select("one", "other")
 
 
 def group_record(sets: pa.Table) -> pa.Table:
@@ -131,13 +149,12 @@ def group_record(sets: pa.Table) -> pa.Table:
     })
 
 
-def store_groups(docs: DataFrame, named: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
-    """(group, sets, sizes, union, members) of each group in ``members`` (set, group).
+def store_groups(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
+    """(group, sets, sizes, union, members) of each group in ``members`` (set, group, doc_id).
 
     Tokens are taken again from one document of each set, so those of other documents are never stored.
     """
-    chosen = members.join(named, "set").groupBy("set", "group").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(lookup_side(chosen), "doc_id").select("set", "group", "text")
+    texts = docs.select("doc_id", "text").join(lookup_side(members), "doc_id").select("set", "group", "text")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,8 +198,10 @@ def links_between(one: dict, other: dict) -> list[tuple[int, int]]:
     return [(int(a), int(b)) for a, b in names if a != b]
 
 
-def open_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+def open_pairs(pairs: DataFrame, docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     """Links (a, b) between the sets of the pairs of groups in ``pairs`` (one, other)."""
+    opened = pairs.select(F.explode(F.array("one", "other")).alias("group")).distinct()
+    groups = store_groups(docs, members.join(opened, "group"), shingle_words)
     fields = ["sets", "sizes", "union", "members"]
     side = lambda name: groups.select(F.col("group").alias(name), *[F.col(field).alias(f"{name}_{field}") for field in fields])
 
@@ -198,26 +217,31 @@ def open_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def similar_links(docs: DataFrame, summaries: DataFrame, shingle_words: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets in ``summaries``, without those that add nothing."""
+    """Links (a, b) that connect all similar sets in ``summaries``, without most of those that add nothing."""
     named = summaries.where("doc_id IS NOT NULL AND size > 0")
     keyed = named.select("set", "size", F.explode("keys").alias("key"))
     ends = keyed.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"))
     keyed = stored(keyed.join(lookup_side(ends.where("low < high").select("key")), "key").distinct())
-    members = stored(make_groups(keyed))
-    groups = store_groups(docs, named.select("doc_id", "set"), members, shingle_words)
-    placed = keyed.join(members, "set")
+    one_document = named.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    members = stored(make_groups(keyed).join(one_document, "set"))
+    placed = stored(keyed.join(members.drop("doc_id"), "set"))
+    spans = placed.groupBy("group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+
     hubs = placed.groupBy("key").agg(F.min("group").alias("other"))
-    with_hub = placed.select("key", F.col("group").alias("one")).distinct().join(hubs, "key").select("one", "other")
-    with_itself = members.groupBy("group").count().where("count > 1").select(F.col("group").alias("one"), F.col("group").alias("other"))
-    links = stored(open_pairs(with_hub.union(with_itself).distinct(), groups))
-    component = F.coalesce("component", "set").alias("component")
-    parts = placed.join(connected_components(links).withColumnRenamed("node", "set"), "set", "left").select("key", "group", "size", component)
-    apart = parts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("group").alias("hub")).where("low < high")
-    parts = stored(parts.join(lookup_side(apart.select("key", "hub")), "key").groupBy("key", "hub", "group", "component").agg(F.min("size").alias("least"), F.max("size").alias("most")))
-    one, other = parts.where("`group` <> hub").alias("one"), parts.where("`group` <> hub").alias("other")
-    close = f"one.key = other.key AND one.group < other.group AND one.component <> other.component AND 100 * one.most >= {SIMILARITY} * other.least AND 100 * other.most >= {SIMILARITY} * one.least"
-    left = one.join(other, F.expr(close)).select(F.col("one.group").alias("one"), F.col("other.group").alias("other")).distinct()
-    return links.unionByName(open_pairs(left, groups))
+    with_hub = placed.select("key", F.col("group").alias("one")).distinct().join(hubs, "key").where("one <> other")
+    with_itself = placed.groupBy("key", "group").count().where("count > 1").select(F.col("group").alias("one"), F.col("group").alias("other"))
+    first = stored(qualifying(with_hub.select("one", "other").unionByName(with_itself), spans))
+    links = stored(open_pairs(first, docs, members, shingle_words))
+
+    found = connected_components(links).withColumnRenamed("node", "set")
+    component = F.coalesce("component", "set")
+    parts = placed.join(found, "set", "left").groupBy("key", "group").agg(F.min(component).alias("low"), F.max(component).alias("high"))
+    apart = parts.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    parts = stored(parts.join(lookup_side(apart.select("key")), "key"))
+    left = parts.alias("one").join(parts.alias("other"), F.expr("one.key = other.key AND one.group > other.group AND least(one.low, other.low) < greatest(one.high, other.high)"))
+    met = left.select("one.key", F.col("one.group").alias("one"), F.col("other.group").alias("other"))
+    second = stored(qualifying(met, spans).join(first, ["one", "other"], "left_anti"))
+    return links.unionByName(open_pairs(second, docs, members, shingle_words))
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
