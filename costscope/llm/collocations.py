@@ -32,7 +32,7 @@ FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefg
 STOP = b"."
 #: One in so many word pairs is a trigger, which makes it the usual number of words in a chunk.
 CHUNK_WORDS = 64
-CHARS_AT_ONCE = 10_000_000
+CHARS_AT_ONCE = 8_000_000
 #: Texts of so many characters share a block of phrases.
 BLOCK_CHARS = 3_000_000
 HASH_FACTOR = np.uint32(0x9E3779B1)

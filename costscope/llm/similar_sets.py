@@ -110,7 +110,7 @@ def make_groups(keyed: DataFrame) -> DataFrame:
 
     Similar sets mostly have the same ones. Sets are dealt over several groups where they are many or large.
     """
-    counted = keyed.join(lookup_side(keyed.groupBy("key").agg(F.count("*").alias("n"))), "key")
+    counted = keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")), "key")
     leads = counted.groupBy("set", "size").agg(F.max(F.struct("n", "key")).alias("most"))
     leads = leads.select("set", "size", F.col("most.key").alias("lead"), F.floor(F.log("size") / SIZE_STEP).alias("scale"))
     parts = F.ceil(F.greatest(F.count("*") / GROUP_SETS, F.sum("size") / GROUP_TOKENS))
@@ -221,7 +221,7 @@ def similar_links(docs: DataFrame, summaries: DataFrame, shingle_words: int) ->
     named = summaries.where("doc_id IS NOT NULL AND size > 0")
     keyed = named.select("set", "size", F.explode("keys").alias("key"))
     ends = keyed.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"))
-    keyed = stored(keyed.join(lookup_side(ends.where("low < high").select("key")), "key").distinct())
+    keyed = stored(keyed.join(ends.where("low < high").select("key"), "key").distinct())
     one_document = named.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     members = stored(make_groups(keyed).join(one_document, "set"))
     placed = stored(keyed.join(members.drop("doc_id"), "set"))
@@ -237,7 +237,7 @@ def similar_links(docs: DataFrame, summaries: DataFrame, shingle_words: int) ->
     component = F.coalesce("component", "set")
     parts = placed.join(found, "set", "left").groupBy("key", "group").agg(F.min(component).alias("low"), F.max(component).alias("high"))
     apart = parts.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-    parts = stored(parts.join(lookup_side(apart.select("key")), "key"))
+    parts = stored(parts.join(apart.select("key"), "key"))
     left = parts.alias("one").join(parts.alias("other"), F.expr("one.key = other.key AND one.group > other.group AND least(one.low, other.low) < greatest(one.high, other.high)"))
     met = left.select("one.key", F.col("one.group").alias("one"), F.col("other.group").alias("other"))
     second = stored(qualifying(met, spans).join(first, ["one", "other"], "left_anti"))
