@@ -10,11 +10,12 @@ the same data gives the same window.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costscope.plans import adoption, approximate, audits, blocks, chargeback, forecasting, late_data, reports, tables
+from costscope.plans import adoption, approximate, audits, blocks, chargeback, forecasting, late_data, reports, sharing, statements, tables
 from costscope.scope import Scope
 from costscope.session import ensure_utc, fresh_dir, table_path
 from costscope.streaming import jobs as streams
@@ -450,6 +451,21 @@ def cost_forecast_linear(spark, data_dir, as_of=None, fit_days=28, horizon=7, pr
     return forecasting.cost_forecast_linear(usage, prices, as_of, fit_days, horizon, product)
 
 
+def forecast_backtest(spark, data_dir, fit_days=28, horizon=7, product="ASSISTANT"):
+    """How far the linear cost forecast missed in the past, per workspace and days ahead."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return forecasting.forecast_backtest(usage, prices, fit_days, horizon, product)
+
+
+def monthly_statement_close(spark, data_dir, target=None, as_of=None, product="ASSISTANT", close_day=5):
+    """Monthly cost statements; those closed by ``as_of``, by default the latest ingestion date, are kept in ``target``."""
+    ensure_utc(spark)
+    usage = usage_table(spark, data_dir)
+    prices = flatten_prices(read_prices(spark, table_path(data_dir, "list_prices")).distinct())
+    as_of = _as_date(as_of) or usage.agg(F.max("ingestion_date")).first()[0] or dt.date.today()
+    return statements.monthly_statement_close(usage, prices, target or fresh_dir(spark, "statements"), as_of, product, close_day)
+
+
 def approx_daily_distinct_users(spark, data_dir, product="ASSISTANT"):
     """Approximate daily distinct billed users per workspace."""
     usage, _, _ = _setup(spark, data_dir)
@@ -507,6 +523,22 @@ def priced_usage_table(spark, data_dir, target=None, product="ASSISTANT"):
     return tables.priced_usage_table(usage, prices, target or fresh_dir(spark, "priced_usage"), product)
 
 
+def refresh_priced_usage(spark, data_dir, target, product="ASSISTANT"):
+    """Bring the priced-usage table in ``target`` up to date with the price list in ``data_dir``."""
+    usage, prices, _ = _setup(spark, data_dir)
+    return tables.refresh_prices(usage, prices, target, product)
+
+
+def shareable_usage_export(spark, data_dir, target=None, secret=None, product="ASSISTANT"):
+    """Write priced usage and activity with a keyed hash for each person.
+
+    Pass the same ``secret`` each time to get the same keys; without one, this run's keys are its own.
+    """
+    usage, prices, _ = _setup(spark, data_dir)
+    target, secret = target or fresh_dir(spark, "shareable"), secret or secrets.token_hex(32)
+    return sharing.shareable_usage_export(usage, prices, activity_table(spark, data_dir), target, secret, product)
+
+
 def priced_usage_incremental(spark, data_dir, target=None, product="ASSISTANT", max_dates=None):
     """Bring the priced-usage table up to date by ingestion date."""
     usage, prices, _ = _setup(spark, data_dir)

@@ -108,6 +108,50 @@ def cost_forecast_linear(
     )
 
 
+def forecast_backtest(usage: DataFrame, prices: DataFrame, fit_days: int = 28, horizon: int = 7, product: str = "ASSISTANT") -> DataFrame:
+    """How far ``cost_forecast_linear`` missed the actual cost, per workspace and days ahead, over all past dates.
+
+    All fits come from one pass: on a calendar without gaps, the sums of y and t*y over the last ``fit_days`` dates
+    are sums over a moving window. ``naive_absolute_error`` is the error of repeating the cost of ``horizon`` days
+    before. Dates count from ``fit_days`` days after the first priced row to ``horizon`` days before the last.
+    """
+    shared_dir(usage.sparkSession)
+    daily = daily_workspace_cost(usage, prices, product).checkpoint()
+    first, last = daily.agg(F.min("usage_date"), F.max("usage_date")).first()
+    days = 0 if first is None else (last - first).days
+    calendar = daily.select("workspace_id").distinct().select("workspace_id", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("day"))
+    costs = daily.select("workspace_id", F.datediff("usage_date", F.lit(first or dt.date.today())).alias("day"), "daily_cost")
+    dense = calendar.join(costs, ["workspace_id", "day"], "left").withColumn("y", F.coalesce("daily_cost", F.lit(0.0)))
+    by_day = Window.partitionBy("workspace_id").orderBy("day")
+    fitted = by_day.rowsBetween(1 - fit_days, 0)
+    sums = dense.select(
+        "workspace_id",
+        "day",
+        F.sum("y").over(fitted).alias("sy"),
+        (F.sum(F.col("y") * F.col("day")).over(fitted)).alias("sdy"),
+        F.count("daily_cost").over(fitted).alias("billed_days"),
+        F.collect_list("y").over(by_day.rowsBetween(1 - horizon, horizon)).alias("near"),
+    ).where((F.col("day") >= fit_days - 1) & (F.col("day") <= days - horizon) & (F.col("billed_days") > 0))
+    t_mean = (fit_days - 1) / 2
+    slope = (F.col("sdy") - (F.col("day") - t_mean) * F.col("sy")) / (fit_days * (fit_days**2 - 1) / 12)
+    ahead = sums.withColumn("slope", slope).withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    h = F.col("horizon_days")
+    compared = ahead.select(
+        "workspace_id",
+        "horizon_days",
+        (F.col("sy") / fit_days + F.col("slope") * (t_mean + h)).alias("forecast"),
+        F.get("near", h + horizon - 1).alias("actual"),
+        F.get("near", h - 1).alias("week_before"),
+    )
+    return compared.groupBy("workspace_id", "horizon_days").agg(
+        F.count("*").alias("forecasts"),
+        F.avg("actual").alias("mean_actual_cost"),
+        F.avg(F.col("forecast") - F.col("actual")).alias("mean_error"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mean_absolute_error"),
+        F.avg(F.abs(F.col("actual") - F.col("week_before"))).alias("naive_absolute_error"),
+    )
+
+
 def user_usage_features(
     usage: DataFrame, prices: DataFrame, activity: DataFrame, product: str = "ASSISTANT"
 ) -> tuple[DataFrame, list[tuple[str, str]]]:

@@ -38,6 +38,7 @@ from costscope.sources.readers import (
     flatten_prices,
     flatten_usage,
 )
+from costscope.session import shared_dir
 from costscope.sources.schemas import ACTIVITY_SCHEMA, PRICES_SCHEMA, USAGE_SCHEMA
 
 
@@ -107,6 +108,35 @@ def priced_usage_table(usage: DataFrame, prices: DataFrame, target: str, product
     return read_columns(usage.sparkSession, target, PRICED_USAGE_COLUMNS)
 
 
+PRICED_USAGE_SCHEMA = """record_id string, usage_date date, usage_start_time timestamp, ingestion_date date, account_id string,
+    workspace_id string, run_as string, surface string, channel string, agent_id string, cloud string, sku_name string,
+    usage_unit string, record_type string, usage_quantity decimal(18,6), price_matched boolean, currency_code string,
+    unit_price decimal(18,6), list_cost decimal(38,12)"""
+
+def refresh_prices(usage: DataFrame, prices: DataFrame, target: str, product: str = "ASSISTANT") -> DataFrame:
+    """Bring a table of ``priced_usage_table`` up to date with a new price list; only dates with changed rows are rewritten.
+
+    Returns one row per rewritten date: how many records changed, and the date's cost before and after. A record
+    changed if its priced rows differ, counting how often each occurs. A stopped run is repeated: dates that it
+    finished no longer differ.
+    """
+    spark = usage.sparkSession
+    shared_dir(spark)
+    before = spark.read.schema(PRICED_USAGE_SCHEMA).parquet(target).select(*PRICED_USAGE_COLUMNS)
+    after = priced_usage(usage, prices, product)
+    both = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
+    changed = both.groupBy(*PRICED_USAGE_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    changed = changed.groupBy("usage_date").agg(F.count_distinct("record_id").alias("changed_records"))
+    cost = lambda side: money12(F.sum(F.when(F.col("_n") == side, F.col("list_cost"))))
+    costs = both.groupBy("usage_date").agg(cost(-1).alias("old_cost"), cost(1).alias("new_cost"))
+    # The old costs must be known before their rows are replaced.
+    report = changed.join(costs, "usage_date").checkpoint()
+    dates = [row.usage_date for row in report.select("usage_date").collect()]
+    if dates:
+        write_partitions(after.where(F.col("usage_date").isin(dates)), target, ["usage_date"])
+    return report
+
+
 PROGRESS_SCHEMA = "ingestion_date date, input_records bigint, priced_rows bigint, run_id string"
 
 
@@ -156,7 +186,7 @@ def priced_usage_incremental(
     batch = rows.where(F.col("ingestion_date").isin(*pending))
     write_partitions(priced_usage(batch, prices, product), table, ["ingestion_date", "usage_date"])
     written = (
-        spark.read.parquet(table)
+        read_priced_usage_incremental(spark, target)
         .where(F.col("ingestion_date").isin(*pending))
         .groupBy("ingestion_date")
         .agg(F.count(F.lit(1)).alias("priced_rows"))
@@ -173,8 +203,11 @@ def priced_usage_incremental(
 
 
 def read_priced_usage_incremental(spark: SparkSession, target: str) -> DataFrame:
-    """The incrementally maintained priced-usage table, in the shared column order."""
-    return read_columns(spark, f"{target}/table", PRICED_USAGE_COLUMNS)
+    """The incrementally maintained priced-usage table, in the shared column order.
+
+    With its schema given, it reads as empty as long as no date had rows of the product.
+    """
+    return spark.read.schema(PRICED_USAGE_SCHEMA).parquet(f"{target}/table").select(*PRICED_USAGE_COLUMNS)
 
 
 # ---------------------------------------------------------------- upsert
