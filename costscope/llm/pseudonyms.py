@@ -34,11 +34,12 @@ VALUES = re.compile(
     |(?P<date_slash>(?<![\w/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![\w/]))
     |(?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9]))
     |(?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))
-    |(?P<ssn>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
-    |(?P<phone>(?<![\w+])\+[1-9](?:[ .-]?\(?[0-9]\)?){7,14}(?!\w)|(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ ]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\w))
+    |(?P<ssn>(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-]))
+    |(?P<phone>(?<![\w+])\+[1-9](?:[ .-]?\(?[0-9]\)?){7,14}(?!\w)|(?<![\w+])(?<![0-9][ .,-])(?:\([0-9]{2,4}\)[ ]?[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}[ .-][0-9]{3,4}[ .-]?[0-9]{3,4})(?!\w))
     """,
     re.VERBOSE,
 )
+SSN = re.compile(r"(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)[0-9]{4}")
 PHONE = re.compile(VALUES.pattern[VALUES.pattern.index("(?P<phone>") :], re.VERBOSE)
 #: The most usual form of a card number; other digits may stand beside it.
 FOUR_GROUPS = re.compile(r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
@@ -117,7 +118,8 @@ def pseudonym(permuter: Permuter, kind: str, value: str) -> str | None:
     if kind == "secret_key":
         return value[:4] + permuter.string(value[4:], kind, (digits + ascii_uppercase,))
     if kind == "card":
-        if len(bare) < 13 or luhn_digit(bare[:-1]) != bare[-1]:
+        is_book = len(bare) == 13 and bare[:3] in ("978", "979")
+        if len(bare) < 13 or is_book or luhn_digit(bare[:-1]) != bare[-1]:
             return None
         changed = permuter.string(bare[:-1], kind)
         return refill(value, changed + luhn_digit(changed))
@@ -143,6 +145,11 @@ def pseudonym(permuter: Permuter, kind: str, value: str) -> str | None:
                 changed = permuter.number(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
                 return dt.date.fromordinal(FIRST_DAY + changed).strftime(form)
         return None
+    if kind == "ssn":
+        changed = permuter.string(bare, kind)
+        while not SSN.fullmatch(changed):
+            changed = permuter.string(changed, kind)
+        return refill(value, changed)
     country = CALLING_CODE.match(value) if kind == "phone" else None
     kept = country[0] if country else ""
     national = value[len(kept) :]

@@ -7,6 +7,7 @@ Every function takes ``(spark, data_dir)`` first, then its own parameters.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,12 +134,13 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str, training_rows: int
     )
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal values replaced by pseudonyms of the same format.
 
-    Pass a secret ``key``; equal keys give equal pseudonyms from run to run.
+    Pass a secret ``key``; equal keys give equal pseudonyms from run to run. Without one, the run makes
+    its own and forgets it.
     """
-    return pseudonyms.pseudonymise(table(spark, data_dir, "documents"), key).select(
+    return pseudonyms.pseudonymise(table(spark, data_dir, "documents"), key or secrets.token_hex(32)).select(
         "doc_id",
         "text",
         F.size("kinds").cast("long").alias("n_replaced"),

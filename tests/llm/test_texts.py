@@ -164,3 +164,19 @@ def test_broken_and_very_deep_pages(spark):
     assert {page: web_text.extract(page) for page in texts} == texts
     deep = ["<div>" * 5000 + f"<p>{'text ' * n}" for n in range(1, 4)]
     assert texts_of(spark, deep)[1] == "text text"
+
+
+def test_plain_numbers_keep_their_digits():
+    permuter = pseudonyms.Permuter("secret")
+    change = lambda kind, value: pseudonyms.pseudonym(permuter, kind, value)
+    plain = [
+        "20 000 000 people", "1 250 000 and 100.000.000", "ISBN 978-3-16-148410-0", "ISBN 978-0-306-40615-7", "9780306406157", "0-306-40615-2",
+        "from 1999 2004 to 2024", "000-12-3456", "666-12-3456", "912-12-3456", "123-00-3456", "123-45-0000",
+    ]
+    for text in plain:
+        assert pseudonyms.replace_values(text, change) == (text, [])
+    for text in ("call 555-123-4567", "(030) 1234 5678", "030 1234 5678", "078-05-1120"):
+        changed, kinds = pseudonyms.replace_values(text, change)
+        assert changed != text and len(changed) == len(text) and len(kinds) == 1
+    valid = [change("ssn", f"{area:03d}-45-6789") for area in range(1, 600)]
+    assert len(set(valid)) == len(valid) and all(pseudonyms.SSN.fullmatch(v.replace("-", "")) for v in valid)
