@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costscope.llm import bpe, decontamination, line_dedup, pairwise_quality, simhash
-from costscope.llm.labelled import labelled_sample
-from costscope.llm.queries import TRAINING_ROWS, table
+from costscope.llm.queries import table
 from costscope.session import fresh_dir
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose learned quality score reaches the cut."""
-    labelled = labelled_sample(docs, table(spark, data_dir, "labels"), "quality", TRAINING_ROWS)
-    return pairwise_quality.keep_good(docs, pairwise_quality.fit(labelled))
+    return pairwise_quality.keep_good(docs, pairwise_quality.fit_documents(docs, table(spark, data_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

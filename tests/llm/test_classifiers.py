@@ -7,6 +7,7 @@ import pytest
 
 from costscope.llm import pairwise_quality, quality_rules, toxicity
 from costscope.llm.labelled import is_held_out, labelled_sample
+from costscope.llm.queries import quality_scores
 from tests.llm.rows import empty_documents, odd_documents, words
 
 
@@ -52,6 +53,18 @@ def test_pairwise_quality_ranks_unseen_texts(spark):
     assert all(model.score(text.replace(" ", "!! ").upper()) < pairwise_quality.CUT for text in fresh)
 
 
+def test_quality_learns_from_every_labelled_document(spark, tmp_path):
+    # Made-up texts: the lowest hashes of doc_id are all good, so only the other rows tell what is poor.
+    n = 16_000
+    ranked = spark.range(n).selectExpr("id AS doc_id", "row_number() OVER (ORDER BY xxhash64(id)) AS place")
+    rows = ranked.selectExpr("doc_id", "int(place <= 15500) AS quality")
+    text = "CASE WHEN quality = 1 THEN concat('plain words stand here ', doc_id) ELSE concat('LOUD!! WORDS!! ', doc_id) END AS text"
+    rows.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    rows.selectExpr("doc_id", text).write.parquet(f"{tmp_path}/documents.parquet")
+    wrong = quality_scores(spark, str(tmp_path)).join(rows, "doc_id").where("predicted <> quality")
+    assert wrong.count() == 0
+
+
 def test_quality_without_both_classes_rejects_nothing(spark):
     docs = odd_documents(spark)
     model = pairwise_quality.fit(spark.createDataFrame([("a", 1)], "text string, label int"))
