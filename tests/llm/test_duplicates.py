@@ -82,6 +82,18 @@ def test_long_lines_with_several_changed_words_go(spark):
     assert texts == {1: docs[1], 2: "new"}
 
 
+@pytest.mark.parametrize("size, step", [(6, 5), (10, 5), (23, 5), (60, 5), (150, 5)])
+def test_lines_changed_all_over_go(spark, size, step):
+    docs = {}
+    for seed in range(40):
+        line = words(size, seed).split()
+        docs[seed] = " ".join(line)
+        docs[100 + seed] = " ".join(f"other{seed}" if n % step == step - 1 else word for n, word in enumerate(line))
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame).collect()}
+    assert texts == {i: text if i < 100 else "" for i, text in docs.items()}
+
+
 def test_copies_of_short_lines_and_lines_without_spaces_go(spark):
     docs = {1: "中文没有空格\nshort line", 2: "中文没有空格\nlast", 3: "short\tline\n\nend"}
     frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
