@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from costscope.llm import decontamination, line_dedup, simhash
 from costscope.llm.components import connected_components
 from tests.llm.rows import empty_documents, odd_documents, words
@@ -94,6 +95,14 @@ def test_lines_changed_all_over_go(spark, size, step):
     assert texts == {i: text if i < 100 else "" for i, text in docs.items()}
 
 
+def test_pipeline_drops_lines_changed_all_over(spark):
+    lines = [words(60, seed).split() for seed in range(40)]
+    changed = [" ".join("other" if n % 5 == 4 else word for n, word in enumerate(line)) for line in lines]
+    docs = [(i, " ".join(line)) for i, line in enumerate(lines)] + [(100 + i, line) for i, line in enumerate(changed)]
+    left = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(docs, "doc_id long, text string"), "")
+    assert {r.doc_id for r in left.where("text <> ''").collect()} == set(range(40))
+
+
 def test_copies_of_short_lines_and_lines_without_spaces_go(spark):
     docs = {1: "中文没有空格\nshort line", 2: "中文没有空格\nlast", 3: "short\tline\n\nend"}
     frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
