@@ -8,6 +8,7 @@ import pytest
 
 from costscope.llm import similar_sets
 from tests.llm.rows import empty_documents, odd_documents, words
+from tests.test_plans import _final_plan as final_plan
 
 
 def groups_by_every_pair(texts: dict[int, str]) -> dict[int, tuple[int, int]]:
@@ -52,3 +53,11 @@ def test_odd_rows_have_defined_groups(spark):
     assert rows[0] == (0, 0) and rows[1] == (0, 1) and rows[2] == (0, 2)
     assert rows[4] == (36, 4) and rows[5] == (36, 4) and rows[7] == (1, 7) and rows[None] == (26, None)
     assert similar_sets.similar_documents(empty_documents(spark)).count() == 0
+
+
+def test_keys_of_all_documents_are_shuffled_once(spark):
+    rows = [(1, 9, [5, 6]), (2, 9, [6, 7]), (2, 9, [6, 7]), (3, 9, [8])]
+    found = similar_sets.shared_keys(spark.createDataFrame(rows, "set long, size long, keys array<long>"))
+    assert {tuple(r) for r in found.select("key", "set", "size", "n").collect()} == {(6, 1, 9, 3), (6, 2, 9, 3)}
+    plan = final_plan(found)
+    assert plan.count("ReusedExchange") == 1 and plan.count("Generate explode") == 1, plan
