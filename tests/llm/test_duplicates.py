@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from costscope.llm import decontamination, line_dedup, simhash
 from costscope.llm.components import connected_components
+from costscope.llm.frames import written
 from tests.llm.rows import empty_documents, odd_documents, words
 
 
@@ -95,6 +96,35 @@ def test_lines_changed_all_over_go(spark, size, step):
     assert texts == {i: text if i < 100 else "" for i, text in docs.items()}
 
 
+@pytest.mark.parametrize("size", [114, 120, 234, 240, 480])
+def test_long_lines_go_if_a_sixth_of_the_words_is_left_out(spark, size):
+    docs = {}
+    for seed in range(20):
+        line = words(size, seed).split()
+        docs[seed] = " ".join(word for n, word in enumerate(line) if n % 6)
+        docs[100 + seed] = " ".join(line)
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame).collect()}
+    assert texts == {i: text if i < 100 else "" for i, text in docs.items()}
+
+
+def test_lines_only_near_a_later_one_of_a_group_go(spark):
+    line = words(60, 3).split()
+    docs = {i: " ".join("other" if n < 8 * i else word for n, word in enumerate(line)) for i in range(5)}
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame).collect()}
+    assert texts == lines_kept(docs) == {0: docs[0], 1: "", 2: "", 3: "", 4: ""}
+
+
+def test_shuffled_rows_leave_the_disk_once_written(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffled()
+    rows = written(spark.range(1000).selectExpr("id % 7 AS key").groupBy("key").count())
+    assert not shuffled() - before
+    assert rows.count() == 7
+
+
 def test_pipeline_drops_lines_changed_all_over(spark):
     lines = [words(60, seed).split() for seed in range(40)]
     changed = [" ".join("other" if n % 5 == 4 else word for n, word in enumerate(line)) for line in lines]
