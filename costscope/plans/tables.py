usage_record_upsert: shuffle whole records once, not twice

Symptom: merging 0.06 GB of billing records shuffled 423 MB, about seven times the input.
Evidence: every full row was shuffled by record id to drop repeats (222 MB) and again by usage date to lay out the table (201 MB).
Fix: one range shuffle by usage date and record id does both; a narrow check of hashed ids first finds ids that come with several dates, and only then are rows also reduced by id alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 504 s, shuffle 4.30 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.18 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 218 MB; at 6 GB of input CPU 2147 -> 2086 s, shuffle 25.98 -> 13.36 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 13.59 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 1 GB of input CPU 538 -> 461 s, shuffle 4.29 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.18 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 537 -> 218 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costscope.functions.columns import money12
@@ -215,6 +215,30 @@ def read_priced_usage_incremental(spark: SparkSession, target: str) -> DataFrame
 UPSERT_COLUMNS = [c for c in USAGE_FLAT_COLUMNS if c not in ("created_by", "owned_by", "run_by")]
 
 
+def _ids_change_date(rows: DataFrame) -> bool:
+    """True when copies of a record id differ in ``usage_date``.
+
+    Ids are compared by two hashes, which shuffle less than the ids. Different ids that share both could
+    only make this True without need.
+    """
+    day = F.coalesce("usage_date", F.to_date(F.lit("0001-01-01")))
+    days = rows.groupBy(F.xxhash64("record_id"), F.hash("record_id")).agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    return days.where("first <> last").count() > 0
+
+
+def one_row_per_record(rows: DataFrame) -> DataFrame:
+    """One row per ``record_id``, in ranges of ``usage_date`` for a write partitioned by it.
+
+    Copies of a record have the same usage date, so one shuffle by date and id both brings them together
+    and lays out the table; a busy date is spread over several tasks by id. Only when an id comes with
+    several dates are the rows first reduced by id alone, with a shuffle of their own.
+    """
+    if _ids_change_date(rows):
+        rows = rows.dropDuplicates(["record_id"])
+    copy = F.row_number().over(Window.partitionBy("usage_date", "record_id").orderBy("ingestion_date"))
+    return rows.repartitionByRange("usage_date", "record_id").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
 def usage_record_upsert(raw: DataFrame, target: str) -> DataFrame:
     """Merge delivered billing records into ``target``, keyed by ``record_id``.
 
@@ -223,16 +247,15 @@ def usage_record_upsert(raw: DataFrame, target: str) -> DataFrame:
     committed as a new version; merging the same input again yields the same rows.
     """
     spark = raw.sparkSession
-    delivered = flatten_usage(raw).select(*UPSERT_COLUMNS).dropDuplicates(["record_id"])
+    delivered = flatten_usage(raw).select(*UPSERT_COLUMNS)
+    merged = one_row_per_record(delivered)
     current = current_version(spark, target)
-    if current is None:
-        merged = delivered
-    else:
+    if current is not None:
         held = read_columns(spark, current, UPSERT_COLUMNS)
         kept = held.join(delivered.select("record_id"), "record_id", "left_anti")
-        merged = kept.unionByName(delivered)
+        merged = rebalanced(kept, ["usage_date"]).unionByName(merged)
     out = next_version_path(spark, target)
-    rebalanced(merged, ["usage_date"]).write.mode("errorifexists").partitionBy("usage_date").parquet(out)
+    merged.write.mode("errorifexists").partitionBy("usage_date").parquet(out)
     return read_columns(spark, out, UPSERT_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that keep tables over several runs: statements, price refreshes, exports and incremental pricing."""
+"""Jobs that keep tables over several runs: statements, price refreshes, exports, incremental pricing and upserts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from costscope import jobs
 from costscope.plans import tables
+from costscope.sources.readers import flatten_usage
 from costscope.sources.schemas import ACTIVITY_SCHEMA, PRICES_SCHEMA, USAGE_SCHEMA
 from tests.builders import event_row, price_row, usage_row, write_table
 
@@ -80,3 +81,26 @@ def test_incremental_pricing_starts_with_a_date_without_product_rows(spark, scra
     runs = [[tuple(r) for r in jobs.priced_usage_incremental(spark, data, target, max_dates=1).collect()] for _ in range(3)]
     assert runs == [[(dt.date(2026, 9, 1), 0, 0)], [(dt.date(2026, 9, 2), 1, 1)], []]
     assert [r.record_id for r in tables.read_priced_usage_incremental(spark, target).collect()] == ["a"]
+
+
+def test_upsert_holds_each_id_once(spark, scratch_dir):
+    data, target = f"{scratch_dir}/data", f"{scratch_dir}/records"
+    held = lambda: sorted((r.record_id, r.usage_date.day, r.usage_quantity) for r in jobs.usage_record_upsert(spark, data, target).collect())
+    # "b" comes twice, "c" without attribution, and "d" with two dates.
+    first = [usage_row("a", at(9, 3)), *[usage_row("b", at(9, 3))] * 2, usage_row("c", at(9, 4), run_as=None, surface=None)]
+    save(spark, data, first)
+    expected = [("a", 3, 1), ("b", 3, 1), ("c", 4, 1)]
+    assert held() == held() == expected
+    save(spark, data, [usage_row("a", at(9, 5), "2.000000"), usage_row("d", at(9, 6)), usage_row("d", at(9, 7))])
+    *others, last = held()
+    assert others == [("a", 5, 2), *expected[1:]] and last[0] == "d"
+    save(spark, data, [])
+    assert held() == [*others, last]
+
+
+def test_upsert_shuffles_whole_records_once(spark):
+    usage = flatten_usage(spark.createDataFrame([usage_row("a", at(9, 3)), usage_row("a", at(9, 3))], USAGE_SCHEMA))
+    once = tables.one_row_per_record(usage)
+    assert once.count() == 1
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning(usage_date" in plan
