monthly_statement_close: price usage once per run

Symptom: closing statements over 0.06 GB of billing records shuffled 397 MB and ran the whole calculation twice.
Evidence: writing the closed statements and returning the open ones each read, de-duplicated and priced all usage, with a 199 MB shuffle each.
Fix: keep the few rows of statement totals in a checkpoint and take both from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 400 -> 176 s, shuffle 4.11 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.42 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 1405 -> 445 s, shuffle 24.84 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 2.49 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 357 -> 165 s, shuffle 4.10 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.42 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -11,6 +11,7 @@ from costscope.functions.columns import money12
 from costscope.operators.pricing import price_usage
 from costscope.plans.storage import path_exists, write_partitions
 from costscope.scope import for_product
+from costscope.session import shared_dir
 
 STATEMENT_SCHEMA = """statement_month date, account_id string, usage_month date, currency_code string, is_adjustment boolean,
     billing_records bigint, usage_quantity decimal(38,6), list_cost decimal(38,12)"""
@@ -58,13 +59,15 @@ def monthly_statement_close(
     A run that was stopped is repeated; it writes the months that are missing.
     """
     spark = usage.sparkSession
+    shared_dir(spark)
     ledger = f"{target}/closed"
     closed = lambda: spark.read.schema(STATEMENT_SCHEMA).parquet(ledger)
     current = statements(usage, prices, product, close_day)
     if path_exists(spark, ledger):
         done = [r[0] for r in closed().select("statement_month").distinct().collect()]
         current = current.where(~F.col("statement_month").isin(done)) if done else current
-    current = current.withColumn("closes", F.date_add(F.add_months("statement_month", 1), close_day - 1))
+    # Closed statements are written and open ones returned, so the few total rows are kept instead of pricing usage twice.
+    current = current.withColumn("closes", F.date_add(F.add_months("statement_month", 1), close_day - 1)).checkpoint()
     due = F.col("closes") < F.lit(as_of)
     write_partitions(current.where(due).drop("closes"), ledger, ["statement_month"])
     return closed().select(*current.drop("closes").columns).unionByName(current.where(~due).drop("closes"))

@@ -45,6 +45,15 @@ def test_closed_statements_never_change(spark, scratch_dir):
     assert (statement, usage_month, adjustment, records, cost) == (dt.date(2026, 10, 1), month, True, 1, Decimal(15))
 
 
+def test_statements_price_usage_once(spark, scratch_dir):
+    data = f"{scratch_dir}/data"
+    save(spark, data, [usage_row("a", at(9, 3)), usage_row("b", at(10, 3)), usage_row("b", at(10, 3))])
+    out = jobs.monthly_statement_close(spark, data, f"{scratch_dir}/statements", as_of="2026-10-06")
+    # The closed months are written by now; returning the open ones does not read the records again.
+    assert "billing_usage" not in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.usage_month.month, r.billing_records) for r in out.collect()) == [(9, 1), (10, 1)]
+
+
 def test_price_refresh_rewrites_only_changed_dates(spark, scratch_dir):
     data, target = f"{scratch_dir}/data", f"{scratch_dir}/priced"
     usage = [usage_row("a", at(9, 3)), usage_row("b", at(9, 20)), usage_row("b", at(9, 20))]
