monthly_statement_close: shuffle only the fields statements use

Symptom: finding each record's first ingestion over 0.06 GB of billing records still shuffled 199 MB.
Evidence: all 22 fields of a record went through the shuffle inside a struct, where Spark cannot drop unused ones; prices and totals need nine.
Fix: build the struct from those fields only. Copies of a record differ in nothing but their ingestion date, so the others are not needed to choose one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 400 -> 176 s, shuffle 4.11 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.42 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 1405 -> 445 s, shuffle 24.84 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 2.49 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 357 -> 165 s, shuffle 4.10 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.42 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -12,6 +12,7 @@ from costscope.operators.pricing import price_usage
 from costscope.plans.storage import path_exists, write_partitions
 from costscope.scope import for_product
 from costscope.session import shared_dir
+from costscope.sources.schemas import PRICE_KEYS
 
 STATEMENT_SCHEMA = """statement_month date, account_id string, usage_month date, currency_code string, is_adjustment boolean,
     billing_records bigint, usage_quantity decimal(38,6), list_cost decimal(38,12)"""
@@ -30,8 +31,9 @@ def statements(usage: DataFrame, prices: DataFrame, product: str = "ASSISTANT",
     still open. A record id delivered again counts once, at its first ingestion.
     """
     rows = for_product(usage, product)
-    others = [c for c in rows.columns if c not in ("record_id", "ingestion_date")]
-    first = rows.groupBy("record_id").agg(F.min(F.struct("ingestion_date", *others)).alias("first")).select("record_id", "first.*")
+    # A struct is shuffled whole, so it holds only what prices and totals need.
+    needed = ["ingestion_date", *PRICE_KEYS, "usage_start_time", "usage_date", "usage_quantity"]
+    first = rows.groupBy("record_id").agg(F.min(F.struct(*needed)).alias("first")).select("first.*")
     month = F.trunc("usage_date", "month")
     statement = F.greatest(month, last_open_month(F.col("ingestion_date"), close_day))
     return (

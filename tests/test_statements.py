@@ -7,7 +7,7 @@ import os
 from decimal import Decimal
 
 from costscope import jobs
-from costscope.plans import tables
+from costscope.plans import statements, tables
 from costscope.sources.readers import flatten_usage
 from costscope.sources.schemas import ACTIVITY_SCHEMA, PRICES_SCHEMA, USAGE_SCHEMA
 from tests.builders import event_row, price_row, usage_row, write_table
@@ -54,6 +54,15 @@ def test_statements_price_usage_once(spark, scratch_dir):
     assert sorted((r.usage_month.month, r.billing_records) for r in out.collect()) == [(9, 1), (10, 1)]
 
 
+def test_statements_read_only_what_they_total(spark, scratch_dir):
+    data = f"{scratch_dir}/data"
+    save(spark, data, [usage_row("a", at(9, 3), run_as=None), *[usage_row("b", at(9, 3), sku_name="SKU_B")] * 2])
+    out = statements.statements(jobs.usage_table(spark, data), jobs.price_table(spark, data))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "usage_quantity" in plan and "workspace_id" not in plan and "identity_metadata" not in plan
+    assert sorted((r.currency_code or "", r.billing_records, r.list_cost) for r in out.collect()) == [("", 1, None), ("USD", 1, 2)]
+
+
 def test_price_refresh_rewrites_only_changed_dates(spark, scratch_dir):
     data, target = f"{scratch_dir}/data", f"{scratch_dir}/priced"
     usage = [usage_row("a", at(9, 3)), usage_row("b", at(9, 20)), usage_row("b", at(9, 20))]
