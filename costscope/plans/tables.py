usage_record_upsert: combine many copies of a record before the shuffle

Symptom: with one record repeated until it made up a fifth of the rows, one task received all its copies and needed 143 MB, where the two-shuffle plan needed 93 MB.
Evidence: event logs of local runs over 1.57 million rows; the single range shuffle does not combine copies first, so that task grows with their number.
Fix: the check of ids also counts copies. Beyond 1000 copies of a record, or with several dates for one, rows are reduced by id first and then laid out by date, as before the single shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 504 s, shuffle 4.30 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.18 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 218 MB; at 6 GB of input CPU 2147 -> 2086 s, shuffle 25.98 -> 13.36 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 13.59 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 1 GB of input CPU 538 -> 461 s, shuffle 4.29 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.18 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 537 -> 218 MB.

@@ -215,26 +215,32 @@ def read_priced_usage_incremental(spark: SparkSession, target: str) -> DataFrame
 UPSERT_COLUMNS = [c for c in USAGE_FLAT_COLUMNS if c not in ("created_by", "owned_by", "run_by")]
 
 
-def _ids_change_date(rows: DataFrame) -> bool:
-    """True when copies of a record id differ in ``usage_date``.
+# More copies of one record than this are combined before they are shuffled, so that no task gets them all.
+MOST_COPIES = 1000
+
+
+def _few_copies_on_one_date(rows: DataFrame) -> bool:
+    """True when each record id has one ``usage_date`` and at most ``MOST_COPIES`` rows.
 
     Ids are compared by two hashes, which shuffle less than the ids. Different ids that share both could
-    only make this True without need.
+    only make this False without need.
     """
     day = F.coalesce("usage_date", F.to_date(F.lit("0001-01-01")))
-    days = rows.groupBy(F.xxhash64("record_id"), F.hash("record_id")).agg(F.min(day).alias("first"), F.max(day).alias("last"))
-    return days.where("first <> last").count() > 0
+    ids = rows.groupBy(F.xxhash64("record_id"), F.hash("record_id")).agg(
+        F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("copies")
+    )
+    return ids.where((F.col("first") != F.col("last")) | (F.col("copies") > MOST_COPIES)).count() == 0
 
 
 def one_row_per_record(rows: DataFrame) -> DataFrame:
-    """One row per ``record_id``, in ranges of ``usage_date`` for a write partitioned by it.
+    """One row per ``record_id``, clustered on ``usage_date`` for a write partitioned by it.
 
-    Copies of a record have the same usage date, so one shuffle by date and id both brings them together
-    and lays out the table; a busy date is spread over several tasks by id. Only when an id comes with
-    several dates are the rows first reduced by id alone, with a shuffle of their own.
+    Copies of a record normally are few and have the same usage date. Then one shuffle by date and id both
+    brings them together and lays out the table, and a busy date is spread over several tasks by id.
+    Otherwise the rows are reduced by id first and laid out with a second shuffle.
     """
-    if _ids_change_date(rows):
-        rows = rows.dropDuplicates(["record_id"])
+    if not _few_copies_on_one_date(rows):
+        return rebalanced(rows.dropDuplicates(["record_id"]), ["usage_date"])
     copy = F.row_number().over(Window.partitionBy("usage_date", "record_id").orderBy("ingestion_date"))
     return rows.repartitionByRange("usage_date", "record_id").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 

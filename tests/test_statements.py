@@ -122,3 +122,12 @@ def test_upsert_shuffles_whole_records_once(spark):
     assert once.count() == 1
     plan = once._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "rangepartitioning(usage_date" in plan
+
+
+def test_upsert_combines_many_copies_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_COPIES", 2)
+    rows = [*[usage_row("a", at(9, 3))] * 3, usage_row("b", at(9, 3))]
+    once = tables.one_row_per_record(flatten_usage(spark.createDataFrame(rows, USAGE_SCHEMA)))
+    assert sorted(r.record_id for r in once.collect()) == ["a", "b"]
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first" in plan and "rangepartitioning" not in plan
